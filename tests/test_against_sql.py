@@ -1,0 +1,87 @@
+"""Each query against reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star
+from fleetlake.plans import jobs
+
+from .frames import assert_same_rows
+
+TABLES = ["telemetry_bronze", "telemetry_late", "run_history", "run_vehicles"]
+
+CASES = {
+    "dedup_events": (jobs.dedup_events_job, clean.DEDUP_EVENTS_SQL),
+    "cast_events": (jobs.cast_events_job, clean.CAST_EVENTS_SQL),
+    "build_silver": (jobs.build_silver_job, clean.SILVER_EVENTS_SQL),
+    "conform_readings": (jobs.conform_readings_job, clean.CONFORM_READINGS_SQL),
+    "merge_late_events": (jobs.merge_late_events_job, clean.MERGE_LATE_EVENTS_SQL),
+    "land_bronze": (jobs.land_bronze_job, clean.LANDED_BRONZE_SQL),
+    "read_bronze": (jobs.read_bronze_job, clean.LANDED_BRONZE_SQL),
+    "dim_weather": (jobs.dim_weather_job, star.DIM_WEATHER_SQL),
+    "dim_time": (jobs.dim_time_job, star.DIM_TIME_SQL),
+    "dim_location": (jobs.dim_location_job, star.DIM_LOCATION_SQL),
+    "dim_vehicle": (jobs.dim_vehicle_job, star.DIM_VEHICLE_SQL),
+    "miles_segment": (jobs.miles_segment_job, star.MILES_SEGMENT_SQL),
+    "fact_drive_events": (jobs.fact_drive_events_job, star.FACT_DRIVE_EVENTS_SQL),
+    "metric_overall": (jobs.metric_overall_job, metrics.METRIC_OVERALL_SQL),
+    "metric_by_mode": (jobs.metric_by_mode_job, metrics.METRIC_BY_MODE_SQL),
+    "metric_by_weather": (jobs.metric_by_weather_job, metrics.METRIC_BY_WEATHER_SQL),
+    "metric_by_time_of_day": (jobs.metric_by_time_of_day_job, metrics.METRIC_BY_TIME_OF_DAY_SQL),
+    "metric_safety": (jobs.metric_safety_job, metrics.METRIC_SAFETY_SQL),
+    "daily_metric_safety": (jobs.daily_metric_safety_job, metrics.DAILY_METRIC_SAFETY_SQL),
+    "ingest_profile": (jobs.ingest_profile_job, metrics.INGEST_PROFILE_SQL),
+    "disengagement_clusters": (jobs.disengagement_clusters_job, scenarios.DISENGAGEMENT_CLUSTERS_SQL),
+    "hard_brakes_bad_weather": (jobs.hard_brakes_bad_weather_job, scenarios.HARD_BRAKES_BAD_WEATHER_SQL),
+    "highspeed_autopilot_poor_weather": (
+        jobs.highspeed_autopilot_poor_weather_job,
+        scenarios.HIGHSPEED_AUTOPILOT_POOR_WEATHER_SQL,
+    ),
+    "metric_slice": (jobs.metric_slice_job, serving.METRIC_SLICE_SQL),
+    "kpi_cards": (jobs.kpi_cards_job, serving.KPI_CARDS_SQL),
+    "scenario_points": (jobs.scenario_points_job, serving.SCENARIO_POINTS_SQL),
+    "hotspot_hexbin": (jobs.hotspot_hexbin_job, serving.HOTSPOT_HEXBIN_SQL),
+    "hotspot_centroid": (jobs.hotspot_centroid_job, serving.HOTSPOT_CENTROID_SQL),
+    "hourly_trend": (jobs.hourly_trend_job, serving.HOURLY_TREND_SQL),
+    "null_check": (jobs.null_check_job, gates.NULL_CHECK_SQL),
+    "range_check": (jobs.range_check_job, gates.RANGE_CHECK_SQL),
+    "uniqueness_check": (jobs.uniqueness_check_job, gates.UNIQUENESS_CHECK_SQL),
+    "tier1_checks": (jobs.tier1_checks_job, gates.TIER1_CHECKS_SQL),
+    "referential_integrity_check": (jobs.referential_integrity_check_job, gates.REFERENTIAL_INTEGRITY_CHECK_SQL),
+    "row_parity_check": (jobs.row_parity_check_job, gates.ROW_PARITY_CHECK_SQL),
+    "inject_null_field": (jobs.inject_null_field_job, faults.INJECT_NULL_FIELD_SQL),
+    "inject_spike_disengagements": (jobs.inject_spike_disengagements_job, faults.INJECT_SPIKE_DISENGAGEMENTS_SQL),
+    "inject_drop_vehicles": (jobs.inject_drop_vehicles_job, faults.INJECT_DROP_VEHICLES_SQL),
+    "inject_volume_drop": (jobs.inject_volume_drop_job, faults.INJECT_VOLUME_DROP_SQL),
+    "run_summary": (jobs.run_summary_job, anomaly.RUN_SUMMARY_SQL),
+    "daily_run_summaries": (jobs.daily_run_summaries_job, anomaly.DAILY_RUN_SUMMARIES_SQL),
+    "current_vehicles": (jobs.current_vehicles_job, anomaly.CURRENT_VEHICLES_SQL),
+    "trailing_baseline": (jobs.trailing_baseline_job, anomaly.TRAILING_BASELINE_SQL),
+    "volume_drop": (jobs.volume_drop_job, anomaly.VOLUME_DROP_SQL),
+    "freshness": (jobs.freshness_job, anomaly.FRESHNESS_SQL),
+    "drift": (jobs.drift_job, anomaly.DRIFT_SQL),
+    "vehicle_dropout": (jobs.vehicle_dropout_job, anomaly.VEHICLE_DROPOUT_SQL),
+    "tier2_checks": (jobs.tier2_checks_job, anomaly.TIER2_CHECKS_SQL),
+}
+
+
+def run_sql(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql(spark, name, folder):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job, sql = CASES[name]
+    expected = run_sql(data_dir, sql)
+    actual = job(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected)
