@@ -6,7 +6,10 @@ These helpers number rows in a total order without that bottleneck:
 * ``global_row_number`` range-partitions on the sort key, counts rows per
   range, turns the counts (one small row per partition) into offsets, and adds
   each row's position inside its sorted range.  Only the offsets table, whose
-  size is the partition count, is broadcast.
+  size is the partition count, is broadcast.  The range-partitioned rows are
+  checkpointed once to the shared checkpoint folder: range bounds come from a
+  sample, so positions and counts must be read from the same stored copy
+  rather than from two evaluations that could sample differently.
 * ``group_positions`` numbers rows inside groups whose size may be huge (one
   vehicle can hold a third of all rows).  Each group is split into sub-ranges
   by a bucket that is monotone in the sort order; per-bucket counts give
@@ -18,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import checkpoint_root
+
 
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +41,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", nu
         .withColumn("_rank_part", F.spark_partition_id())
         .withColumn("_rank_pos", F.monotonically_increasing_id())
     )
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
     # One row per range partition: the running total is computed on a table
     # whose size is the partition count, never the data size.

@@ -169,14 +169,63 @@ def fact_drive_events(
     )
 
 
+def all_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions from one pass over silver and one numbering.
+
+    A grouping-sets aggregation finds the distinct members of every
+    dimension (and each vehicle's first ``ts``) in a single scan and shuffle.
+    The members of all four are then numbered together in the order
+    (dimension, natural key), so one distributed numbering serves all of
+    them; subtracting the member count of the dimensions before it gives
+    each dimension's own dense 1-based key.  Equal to the four ``dim_*``
+    functions.
+    """
+    keys = ["weather", "ts_hour", "lat_bucket", "lon_bucket", "vehicle_id"]
+    members = (
+        silver.groupingSets(
+            [["weather"], ["ts_hour"], ["lat_bucket", "lon_bucket"], ["vehicle_id"]], *keys
+        )
+        .agg(F.min("ts").alias("valid_from"), F.grouping_id().alias("_gid"))
+    )
+    order = [F.col("_gid")] + [F.col(k).asc_nulls_last() for k in keys]
+    numbered = global_row_number(members, order, "_pos")
+    before = numbered.groupBy("_gid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_gid", F.coalesce(F.sum("_n").over(Window.orderBy("_gid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")
+    )
+    keyed = numbered.join(F.broadcast(before), "_gid").withColumn("_key", (F.col("_pos") - F.col("_before")).cast("bigint"))
+
+    def member(*grouped: str) -> DataFrame:
+        # grouping_id has a 0 bit for every grouped column, in key order.
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
+        return keyed.where(F.col("_gid") == gid)
+
+    hour = utc_hour_of_day("ts_hour")
+    return {
+        "dim_weather": member("weather").select(F.col("_key").alias("weather_key"), F.col("weather").alias("condition")),
+        "dim_time": member("ts_hour").select(
+            F.col("_key").alias("time_key"),
+            F.col("ts_hour").alias("hour_ts"),
+            hour.alias("hour"),
+            utc_date("ts_hour").alias("day"),
+            time_of_day(hour).alias("time_of_day"),
+        ),
+        "dim_location": member("lat_bucket", "lon_bucket").select(
+            F.col("_key").alias("location_key"), "lat_bucket", "lon_bucket"
+        ),
+        "dim_vehicle": member("vehicle_id").select(
+            F.col("_key").alias("vehicle_key"),
+            "vehicle_id",
+            vehicle_model(F.col("vehicle_id")).alias("model"),
+            "valid_from",
+            F.lit(None).cast("timestamp").alias("valid_to"),
+            F.lit(True).alias("is_current"),
+        ),
+    }
+
+
 def build_star(silver: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions and the fact, lazily, keyed by table name."""
-    dims = {
-        "dim_weather": dim_weather(silver),
-        "dim_time": dim_time(silver),
-        "dim_location": dim_location(silver),
-        "dim_vehicle": dim_vehicle(silver),
-    }
+    dims = all_dimensions(silver)
     fact = fact_drive_events(silver, dims["dim_weather"], dims["dim_time"], dims["dim_location"], dims["dim_vehicle"])
     return {**dims, "fact_drive_events": fact}
 

@@ -73,15 +73,10 @@ def build_gold(silver: DataFrame, layout: Layout) -> DataFrame:
     """Write the four dimensions, then the fact built against the written
     dimensions; return ``(table_name, row_count)`` rows."""
     spark = silver.sparkSession
-    builders = {
-        "dim_weather": star.dim_weather,
-        "dim_time": star.dim_time,
-        "dim_location": star.dim_location,
-        "dim_vehicle": star.dim_vehicle,
-    }
+    built = star.all_dimensions(silver)
     rows = []
     for name in DIMENSIONS:
-        rows.append((name, write_table(builders[name](silver), layout.path(name))))
+        rows.append((name, write_table(built[name], layout.path(name))))
     dims = {name: read_table(spark, layout.path(name)) for name in DIMENSIONS}
     small = {name for name, n in rows if n <= BROADCAST_MAX_ROWS}
     hinted = {name: (F.broadcast(df) if name in small else df) for name, df in dims.items()}
