@@ -7,9 +7,9 @@ These helpers number rows in a total order without that bottleneck:
   range, turns the counts (one small row per partition) into offsets, and adds
   each row's position inside its sorted range.  Only the offsets table, whose
   size is the partition count, is broadcast.  The range-partitioned rows are
-  checkpointed once to the shared checkpoint folder: range bounds come from a
-  sample, so positions and counts must be read from the same stored copy
-  rather than from two evaluations that could sample differently.
+  written once to a stage table in the shared checkpoint folder: range bounds
+  come from a sample, so positions and counts must be read from the same
+  stored copy rather than from two evaluations that could sample differently.
 * ``group_positions`` numbers rows inside groups whose size may be huge (one
   vehicle can hold a third of all rows).  Each group is split into sub-ranges
   by a bucket that is monotone in the sort order; per-bucket counts give
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.session import checkpoint_root
+from fleetlake.session import stage_table
 
 
 def _default_partitions(df: DataFrame) -> int:
@@ -41,8 +41,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", nu
         .withColumn("_rank_part", F.spark_partition_id())
         .withColumn("_rank_pos", F.monotonically_increasing_id())
     )
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = stage_table(ranged, "ranked")
     counts = ranged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
     # One row per range partition: the running total is computed on a table
     # whose size is the partition count, never the data size.
@@ -61,6 +60,30 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", nu
     )
 
 
+def row_number_within_sets(df: DataFrame, set_col: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Dense 1-based numbering inside each of a few sets, with one numbering pass.
+
+    Rows are numbered globally in the order (set, ``order``); the row count of
+    the sets before each set, from a table with one row per set, turns the
+    global position into the position inside the set.  ``order`` must be a
+    total order within each set; columns that belong to other sets may be
+    NULL.
+    """
+    numbered = global_row_number(df, [F.col(set_col).asc(), *order], "_set_pos")
+    before = numbered.groupBy(set_col).agg(F.count(F.lit(1)).alias("_set_n")).select(
+        set_col,
+        F.coalesce(
+            F.sum("_set_n").over(Window.orderBy(set_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_set_before"),
+    )
+    keyed = (
+        numbered.join(F.broadcast(before), set_col)
+        .withColumn(name, (F.col("_set_pos") - F.col("_set_before")).cast("bigint"))
+        .drop("_set_pos", "_set_before")
+    )
+    return stage_table(keyed, "ranked-sets")
+
+
 def group_positions(
     df: DataFrame,
     group_keys: list[str],

@@ -41,14 +41,18 @@ def _version_key(columns: list[str]) -> list[Column]:
 def dedup_events(events: DataFrame) -> DataFrame:
     """Keep the earliest version of each event id; NULL ids form one group.
 
-    Implemented as one aggregation ``min(struct(order key, row))`` per id, so
-    Spark combines versions map-side before the shuffle and never sorts a
-    whole group.  All input columns of the kept row are returned unchanged.
+    Implemented as one aggregation ``min(struct(order key, row))`` per id.
+    Re-sent events are a small share of a landing, so a map-side combine
+    would sort every row to remove few of them: rows are hash-partitioned by
+    id first and each partition keeps the best version of its ids, in
+    parallel and without a second shuffle.  All input columns of the kept
+    row are returned unchanged.
     """
     columns = events.columns
     order = VERSION_ORDER + [c for c in columns if c not in VERSION_ORDER and c != "event_id"]
     best = F.min(F.struct(*_version_key(order), *[F.col(c).alias(f"_c_{c}") for c in columns]))
-    return events.groupBy("event_id").agg(best.alias("_best")).select(
+    partitioned = events if events.isStreaming else events.repartition("event_id")
+    return partitioned.groupBy("event_id").agg(best.alias("_best")).select(
         *[F.col(f"_best._c_{c}").alias(c) for c in columns]
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.ranking import global_row_number
+from fleetlake.functions.ranking import global_row_number, row_number_within_sets
 from fleetlake.operators.star import DIM_LOCATION_SQL, DIM_VEHICLE_SQL, DIM_WEATHER_SQL, FACT_DRIVE_EVENTS_SQL
 from fleetlake.schema import EVENT_SCENARIO_COLUMNS
 
@@ -69,6 +69,56 @@ def highspeed_autopilot_poor_weather(
     return ranked.select(*EVENT_SCENARIO_COLUMNS)
 
 
+def all_scenarios(fact: DataFrame, weather: DataFrame, location: DataFrame, vehicle: DataFrame) -> dict[str, DataFrame]:
+    """The three scenario lists, numbered together in one distributed pass.
+
+    Each list's sort columns are filled only on its own rows, so ordering by
+    (list, every sort column) orders each list by its own key.  Equal to the
+    three single-list functions.
+    """
+    cells = (
+        fact.where(F.col("disengagement"))
+        .groupBy("location_key")
+        .agg(F.count(F.lit(1)).alias("disengagement_count"))
+        .join(location, "location_key")
+        .select(
+            F.lit(1).alias("_list"),
+            "lat_bucket",
+            "lon_bucket",
+            "disengagement_count",
+            F.col("disengagement_count").alias("_count"),
+        )
+    )
+    bad = weather.where(F.col("condition").isin(BAD_BRAKING_WEATHER)).select("weather_key", F.col("condition").alias("weather"))
+    brakes = _event_payload(fact.where(F.col("hard_brake")).join(bad, "weather_key"), weather, location, vehicle).select(
+        F.lit(2).alias("_list"), *EVENT_SCENARIO_COLUMNS[1:], F.col("accel").alias("_accel")
+    )
+    poor = weather.where(~F.col("condition").eqNullSafe(CLEAR_WEATHER)).select("weather_key", F.col("condition").alias("weather"))
+    fast = _event_payload(
+        fact.where(F.col("autopilot_engaged") & (F.col("speed_mph") > HIGH_SPEED_MPH)).join(poor, "weather_key"),
+        weather,
+        location,
+        vehicle,
+    ).select(F.lit(3).alias("_list"), *EVENT_SCENARIO_COLUMNS[1:], F.col("speed_mph").alias("_speed"))
+    union = cells.unionByName(brakes, allowMissingColumns=True).unionByName(fast, allowMissingColumns=True)
+    order = [
+        F.col("_count").desc_nulls_last(),
+        F.when(F.col("_list") == 1, F.col("lat_bucket")).asc_nulls_last(),
+        F.when(F.col("_list") == 1, F.col("lon_bucket")).asc_nulls_last(),
+        F.col("_accel").asc_nulls_last(),
+        F.col("_speed").desc_nulls_last(),
+        F.col("event_id").asc_nulls_last(),
+    ]
+    ranked = row_number_within_sets(union, "_list", order, "rank")
+    return {
+        "disengagement_clusters": ranked.where(F.col("_list") == 1).select(
+            "rank", "lat_bucket", "lon_bucket", "disengagement_count"
+        ),
+        "hard_brakes_bad_weather": ranked.where(F.col("_list") == 2).select(*EVENT_SCENARIO_COLUMNS),
+        "highspeed_autopilot_poor_weather": ranked.where(F.col("_list") == 3).select(*EVENT_SCENARIO_COLUMNS),
+    }
+
+
 # Reference SQL (DuckDB, over a view ``telemetry_bronze``) for the scenario lists.
 DISENGAGEMENT_CLUSTERS_SQL = f"""
 SELECT row_number() OVER (ORDER BY disengagement_count DESC, lat_bucket ASC NULLS LAST, lon_bucket ASC NULLS LAST) AS rank,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.expressions import MICROS_PER_SECOND, epoch_seconds, null_safe_key, null_safe_key_names, utc_date, utc_hour_of_day
-from fleetlake.functions.ranking import global_row_number
+from fleetlake.functions.ranking import global_row_number, row_number_within_sets
 from fleetlake.operators.clean import SILVER_EVENTS_SQL
 
 # Vehicle model by the remainder of the id's number divided by 4.
@@ -187,12 +187,7 @@ def all_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
         )
         .agg(F.min("ts").alias("valid_from"), F.grouping_id().alias("_gid"))
     )
-    order = [F.col("_gid")] + [F.col(k).asc_nulls_last() for k in keys]
-    numbered = global_row_number(members, order, "_pos")
-    before = numbered.groupBy("_gid").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_gid", F.coalesce(F.sum("_n").over(Window.orderBy("_gid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")
-    )
-    keyed = numbered.join(F.broadcast(before), "_gid").withColumn("_key", (F.col("_pos") - F.col("_before")).cast("bigint"))
+    keyed = row_number_within_sets(members, "_gid", [F.col(k).asc_nulls_last() for k in keys], "_key")
 
     def member(*grouped: str) -> DataFrame:
         # grouping_id has a 0 bit for every grouped column, in key order.

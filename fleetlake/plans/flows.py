@@ -107,9 +107,7 @@ def analytics_tables(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     fact, w, t, loc, veh = (gold[n] for n in ["fact_drive_events", "dim_weather", "dim_time", "dim_location", "dim_vehicle"])
     return {
         "metric_safety": metrics.metric_safety(metrics.metric_base(fact, w, t)),
-        "disengagement_clusters": scenarios.disengagement_clusters(fact, loc),
-        "hard_brakes_bad_weather": scenarios.hard_brakes_bad_weather(fact, w, loc, veh),
-        "highspeed_autopilot_poor_weather": scenarios.highspeed_autopilot_poor_weather(fact, w, loc, veh),
+        **scenarios.all_scenarios(fact, w, loc, veh),
     }
 
 

@@ -49,3 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fleetlake-jobs/{job}-{uuid.uuid4().hex}"
+
+
+def stage_table(df, tag: str):
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and return it read back.
+
+    This cuts the lineage: later steps read the stored rows, so a value
+    computed from a sample or a partition id is computed exactly once, and a
+    lost executor re-reads files instead of recomputing them.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/fleetlake-stage/{tag}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
