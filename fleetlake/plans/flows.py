@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, gates, metrics, scenarios, serving, star
+from fleetlake.operators import clean as clean_sql
 from fleetlake.operators.clean import silver_events
 from fleetlake.sources import bronze as bronze_io
 from fleetlake.sources import report as report_io
@@ -225,3 +226,66 @@ def gated_run(
                 _record_run(silver, summary, layout, as_of)
     report_io.write_report(report_io.quality_report(summary, checks), layout.report)
     return checks.select("ordinal", "check", "tier", "status").orderBy("ordinal")
+
+
+# Reference SQL (DuckDB, over views ``telemetry_bronze``, ``run_history`` and
+# ``run_vehicles``) for the stored-layer flows, with the default parameters.
+def _count_rows_sql(tables: dict[str, str]) -> str:
+    parts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in tables.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+BUILD_GOLD_SQL = _count_rows_sql(
+    {
+        "dim_weather": star.DIM_WEATHER_SQL,
+        "dim_time": star.DIM_TIME_SQL,
+        "dim_location": star.DIM_LOCATION_SQL,
+        "dim_vehicle": star.DIM_VEHICLE_SQL,
+        "fact_drive_events": star.FACT_DRIVE_EVENTS_SQL,
+    }
+)
+
+TRANSFORM_REBUILD_SQL = _count_rows_sql({"silver_events": clean_sql.SILVER_EVENTS_SQL}) + "\nUNION ALL\n" + BUILD_GOLD_SQL
+
+PUBLISH_ANALYTICS_SQL = _count_rows_sql(
+    {
+        "metric_safety": metrics.METRIC_SAFETY_SQL,
+        "disengagement_clusters": scenarios.DISENGAGEMENT_CLUSTERS_SQL,
+        "hard_brakes_bad_weather": scenarios.HARD_BRAKES_BAD_WEATHER_SQL,
+        "highspeed_autopilot_poor_weather": scenarios.HIGHSPEED_AUTOPILOT_POOR_WEATHER_SQL,
+    }
+)
+
+APPEND_RUN_HISTORY_SQL = f"SELECT * FROM run_history UNION ALL ({anomaly.RUN_SUMMARY_SQL})"
+
+SAVE_VEHICLE_SNAPSHOT_SQL = f"""
+SELECT run_ts, vehicle_id FROM run_vehicles
+UNION ALL
+SELECT {anomaly._AS_OF_SQL} AS run_ts, vehicle_id FROM ({anomaly.CURRENT_VEHICLES_SQL})
+"""
+
+_TIER1_STATUS_SQL = f'SELECT ordinal, "check", tier, status FROM ({gates.TIER1_CHECKS_SQL})'
+_INTEGRITY_STATUS_SQL = f'SELECT 5 AS ordinal, "check", tier, status FROM ({gates.REFERENTIAL_INTEGRITY_CHECK_SQL})'
+_TIER2_STATUS_SQL = f'SELECT ordinal + 5 AS ordinal, "check", tier, status FROM ({anomaly.TIER2_CHECKS_SQL})'
+
+QUALITY_AUDIT_SQL = f"""
+SELECT * FROM ({_TIER1_STATUS_SQL}) UNION ALL SELECT * FROM ({_INTEGRITY_STATUS_SQL})
+UNION ALL SELECT * FROM ({_TIER2_STATUS_SQL})
+"""
+
+GATED_RUN_SQL = f"""
+WITH t1 AS ({_TIER1_STATUS_SQL}), ri AS ({_INTEGRITY_STATUS_SQL}), t2 AS ({_TIER2_STATUS_SQL})
+SELECT * FROM t1
+UNION ALL SELECT * FROM ri WHERE NOT EXISTS (SELECT 1 FROM t1 WHERE status = 'fail')
+UNION ALL SELECT * FROM t2 WHERE NOT EXISTS (SELECT 1 FROM t1 WHERE status = 'fail')
+                             AND NOT EXISTS (SELECT 1 FROM ri WHERE status = 'fail')
+"""
+
+OVERALL_STATUS_SQL = f"""
+SELECT CASE WHEN fail_count > 0 THEN 'fail' WHEN warn_count > 0 THEN 'warn' ELSE 'pass' END AS overall_status,
+       fail_count, warn_count, pass_count
+FROM (SELECT CAST(count(*) FILTER (WHERE status = 'fail') AS BIGINT) AS fail_count,
+             CAST(count(*) FILTER (WHERE status = 'warn') AS BIGINT) AS warn_count,
+             CAST(count(*) FILTER (WHERE status = 'pass') AS BIGINT) AS pass_count
+      FROM ({QUALITY_AUDIT_SQL}))
+"""

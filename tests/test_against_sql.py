@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star
-from fleetlake.plans import jobs
+from fleetlake.plans import flows, jobs
 
 from .frames import assert_same_rows
 
@@ -64,6 +64,14 @@ CASES = {
     "drift": (jobs.drift_job, anomaly.DRIFT_SQL),
     "vehicle_dropout": (jobs.vehicle_dropout_job, anomaly.VEHICLE_DROPOUT_SQL),
     "tier2_checks": (jobs.tier2_checks_job, anomaly.TIER2_CHECKS_SQL),
+    "build_gold": (jobs.build_gold_job, flows.BUILD_GOLD_SQL),
+    "transform_rebuild": (jobs.transform_rebuild_job, flows.TRANSFORM_REBUILD_SQL),
+    "publish_analytics": (jobs.publish_analytics_job, flows.PUBLISH_ANALYTICS_SQL),
+    "append_run_history": (jobs.append_run_history_job, flows.APPEND_RUN_HISTORY_SQL),
+    "save_vehicle_snapshot": (jobs.save_vehicle_snapshot_job, flows.SAVE_VEHICLE_SNAPSHOT_SQL),
+    "quality_audit": (jobs.quality_audit_job, flows.QUALITY_AUDIT_SQL),
+    "gated_run": (jobs.gated_run_job, flows.GATED_RUN_SQL),
+    "overall_status": (jobs.overall_status_job, flows.OVERALL_STATUS_SQL),
 }
 
 

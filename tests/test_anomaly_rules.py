@@ -14,6 +14,7 @@ BASE = dt.datetime(2026, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
 
 
 def history(spark, row_counts=None, rates=None, lags=None):
+    """Made-up recorded runs, one per day, for exercising the rules."""
     n = len(row_counts or rates or lags)
     rows = []
     for i in range(n):
