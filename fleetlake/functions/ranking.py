@@ -117,3 +117,45 @@ def group_positions(
         position, (F.col("_gp_offset") + F.col("_gp_local")).cast("bigint")
     )
     return out.drop("_gp_bucket", "_gp_local", "_gp_offset")
+
+
+# Rows per slice a hot group is split into, so one task sorts at most about
+# this many rows of a group.
+DEFAULT_SLICE_ROWS = 1_000_000
+NULL_TIME_SLICE = 1 << 62
+
+
+def add_time_slices(
+    df: DataFrame, group_keys: list[str], ts: str = "ts", target_rows: int = DEFAULT_SLICE_ROWS, name: str = "_slice"
+) -> DataFrame:
+    """Add ``name``: a time slice of each row's group that grows with ``ts``.
+
+    Groups of at most ``target_rows`` rows are one slice (0).  A larger group
+    is cut into ``ceil(rows / target_rows)`` equal time spans between its
+    first and last ``ts``, so a group holding a large share of all rows is
+    spread over many tasks.  Rows with a NULL ``ts`` get the last slice.
+    ``group_keys`` must be non-NULL key columns.
+
+    The table of hot groups has at most ``total rows / target_rows`` rows;
+    adaptive execution measures it and broadcasts it when it is small.
+    """
+    micros = F.unix_micros(ts)
+    stats = (
+        df.where(F.col(ts).isNotNull())
+        .groupBy(*group_keys)
+        .agg(F.count(F.lit(1)).alias("_sl_n"), F.min(micros).alias("_sl_lo"), F.max(micros).alias("_sl_hi"))
+    )
+    hot = stats.where(F.col("_sl_n") > target_rows).select(
+        *group_keys,
+        "_sl_lo",
+        (F.col("_sl_hi") - F.col("_sl_lo") + 1).alias("_sl_span"),
+        F.ceil(F.col("_sl_n") / F.lit(target_rows)).alias("_sl_k"),
+    )
+    joined = df.join(hot, group_keys, "left")
+    slice_id = F.when(
+        F.col("_sl_k").isNotNull(),
+        F.floor((micros - F.col("_sl_lo")).cast("double") * F.col("_sl_k") / F.col("_sl_span")),
+    ).otherwise(F.lit(0))
+    return joined.withColumn(
+        name, F.when(F.col(ts).isNull(), F.lit(NULL_TIME_SLICE)).otherwise(slice_id).cast("bigint")
+    ).drop("_sl_lo", "_sl_span", "_sl_k")

@@ -14,8 +14,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.expressions import MICROS_PER_SECOND, null_safe_key, null_safe_key_names, seeded_uniform
-from fleetlake.functions.ranking import global_row_number, group_positions
+from fleetlake.functions.expressions import null_safe_key, null_safe_key_names, seeded_uniform
+from fleetlake.functions.ranking import DEFAULT_SLICE_ROWS, add_time_slices, global_row_number, group_positions
 from fleetlake.operators.clean import VERSION_ORDER
 
 DEFAULT_SEED = 7
@@ -64,7 +64,7 @@ def inject_null_field(events: DataFrame, seed: int = DEFAULT_SEED, column: str =
     return events.withColumn(column, F.when(keep, F.col(column)))
 
 
-def inject_volume_drop(events: DataFrame, keep_share: Fraction = VOLUME_KEEP_SHARE, split_seconds: int = 3600) -> DataFrame:
+def inject_volume_drop(events: DataFrame, keep_share: Fraction = VOLUME_KEEP_SHARE, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Keep each vehicle's first ``ceil(0.3 c)`` events in time order.
 
     Positions inside a vehicle are computed in time slices, so a vehicle with
@@ -73,9 +73,8 @@ def inject_volume_drop(events: DataFrame, keep_share: Fraction = VOLUME_KEEP_SHA
     keys = null_safe_key_names("vehicle_id")
     rest = [c for c in VERSION_ORDER if c != "ts"] + [c for c in events.columns if c not in VERSION_ORDER and c != "event_id"]
     order = [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
-    slice_id = F.coalesce(F.floor(F.unix_micros("ts") / F.lit(split_seconds * MICROS_PER_SECOND)), F.lit(1 << 62)).cast("bigint")
-    with_keys = events.select("*", *null_safe_key("vehicle_id"))
-    numbered = group_positions(with_keys, keys, slice_id, order, "_pos", "_size")
+    with_slices = add_time_slices(events.select("*", *null_safe_key("vehicle_id")), keys, "ts", slice_rows)
+    numbered = group_positions(with_slices, keys, F.col("_slice"), order, "_pos", "_size")
     share = Fraction(keep_share)
     # ceil(c * a / b) in exact integer arithmetic.
     keep = F.floor((F.col("_size") * share.numerator + (share.denominator - 1)) / F.lit(share.denominator))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.expressions import MICROS_PER_SECOND, epoch_seconds, null_safe_key, null_safe_key_names, utc_date, utc_hour_of_day
-from fleetlake.functions.ranking import global_row_number, row_number_within_sets
+from fleetlake.functions.expressions import epoch_seconds, null_safe_key, null_safe_key_names, utc_date, utc_hour_of_day
+from fleetlake.functions.ranking import DEFAULT_SLICE_ROWS, add_time_slices, global_row_number, row_number_within_sets
 from fleetlake.operators.clean import SILVER_EVENTS_SQL
 
 # Vehicle model by the remainder of the id's number divided by 4.
@@ -88,7 +88,7 @@ def dim_vehicle(silver: DataFrame) -> DataFrame:
     )
 
 
-def miles_segment(silver: DataFrame, split_seconds: int = 3600) -> DataFrame:
+def miles_segment(silver: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Add ``miles_segment``: speed times hours since the vehicle's previous event.
 
     Within a vehicle (NULL ids form one group) rows are ordered by ``ts`` then
@@ -96,16 +96,14 @@ def miles_segment(silver: DataFrame, split_seconds: int = 3600) -> DataFrame:
     (first row, NULL speed, NULL ``ts`` on either side); no gap is capped.
 
     A single vehicle may hold a large share of all rows, so the lag is not
-    computed over a whole vehicle in one task.  Each vehicle is split into
-    time slices of ``split_seconds``; the lag runs inside each slice, and the
-    first row of a slice takes the last ``ts`` of the vehicle's previous
-    non-empty slice from a small per-(vehicle, slice) table.
+    computed over a whole vehicle in one task.  Vehicles with more than
+    ``slice_rows`` rows are cut into time slices; the lag runs inside each
+    slice, and the first row of a slice takes the last ``ts`` of the
+    vehicle's previous non-empty slice from a small per-(vehicle, slice)
+    table.
     """
     keys = null_safe_key_names("vehicle_id")
-    slice_id = F.coalesce(
-        F.floor(F.unix_micros("ts") / F.lit(split_seconds * MICROS_PER_SECOND)), F.lit((1 << 62))
-    ).cast("bigint")
-    rows = silver.select("*", *null_safe_key("vehicle_id"), slice_id.alias("_slice"))
+    rows = add_time_slices(silver.select("*", *null_safe_key("vehicle_id")), keys, "ts", slice_rows)
 
     last_in_slice = rows.where(F.col("ts").isNotNull()).groupBy(*keys, "_slice").agg(F.max("ts").alias("_last"))
     boundary = last_in_slice.select(
