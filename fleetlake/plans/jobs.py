@@ -99,7 +99,7 @@ def merge_late_events_job(spark, data_dir):
     layout = _layout(spark, "merge_late_events")
     stored = flows.build_silver(telemetry(spark, data_dir), layout)
     merged = clean.merge_late_events(stored, raw_table(spark, data_dir, "telemetry_late"))
-    write_table(merged, layout.path("silver_events"))
+    write_table(merged, layout.path("silver_events"), replaces_input=True)
     return read_table(spark, layout.path("silver_events"))
 
 

@@ -30,18 +30,18 @@ def write_bronze(raw: DataFrame, path: str) -> None:
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Scan every date partition with the fixed event schema.
 
-    Raises ``NoBronzeData`` when the dataset holds no data file at all, rather
-    than returning an empty result.
+    Raises ``NoBronzeData`` when the dataset holds no data file at all (a
+    missing folder, or one without any partition), rather than returning an
+    empty result.  The check reads one file footer, not the data.
     """
     try:
-        df = spark.read.schema(BRONZE_SCHEMA).parquet(path)
-        files = df.inputFiles()
-    except Exception as exc:  # the path itself is missing
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        spark.read.parquet(path).schema
+    except Exception as exc:
+        text = str(exc)
+        if any(code in text for code in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")):
             raise NoBronzeData(f"no bronze partitions under {path}") from exc
         raise
-    if not files:
-        raise NoBronzeData(f"no bronze partitions under {path}")
+    df = spark.read.schema(BRONZE_SCHEMA).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_SCHEMA.fields])
 
 

@@ -1,17 +1,18 @@
 """Layer tables stored as Parquet.
 
 A write replaces the table as a whole.  When the new content is derived from
-the table being replaced, its lineage is cut first with a reliable checkpoint
-in the shared checkpoint folder, so Spark never overwrites a path it is
-still reading.
+the table being replaced, it is staged first in the shared checkpoint folder,
+so Spark never overwrites a path it is still reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.session import checkpoint_root
+from fleetlake.session import stage_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,23 +24,17 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    return any(f.startswith(target + "/") or f.startswith("file:" + target + "/") for f in df.inputFiles())
-
-
-def write_table(df: DataFrame, path: str) -> int:
+def write_table(df: DataFrame, path: str, replaces_input: bool = False) -> int:
     """Replace the table at ``path`` and return the number of rows written.
 
     The count is taken from the write itself with an observed metric, so the
-    data is computed once.
+    data is computed once.  When ``df`` is derived from the table it
+    replaces, set ``replaces_input``: the new content is first staged in the
+    shared checkpoint folder, so Spark never overwrites files it still reads.
     """
-    if _reads_path(df, path):
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    from pyspark.sql import Observation
-
-    obs = Observation(f"rows_{abs(hash(path))}")
+    if replaces_input:
+        df = stage_table(df, "replace")
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
 
