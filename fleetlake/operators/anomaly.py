@@ -598,3 +598,62 @@ SELECT 8, 'vehicle_dropout', 2, status,
        CASE WHEN previous_vehicles > 0 THEN missing_vehicles ELSE (SELECT distinct_vehicle_count FROM cur) END
 FROM dropout
 """
+
+TIER2_DAILY_BACKFILL_SQL = f"""
+WITH days AS ({DAILY_RUN_SUMMARIES_SQL}),
+runs AS (
+  SELECT 0 AS grp, CAST(NULL AS DATE) AS day, * FROM run_history
+  UNION ALL
+  SELECT 1, day, run_ts, row_count, disengagement_rate, autopilot_share, max_ts_lag_seconds, distinct_vehicle_count,
+         null_rate_event_id, null_rate_vehicle_id, null_rate_ts, null_rate_speed_mph FROM days),
+h AS (SELECT *, row_number() OVER (ORDER BY grp, day NULLS FIRST, run_ts, row_count, disengagement_rate NULLS LAST,
+        autopilot_share NULLS LAST, max_ts_lag_seconds NULLS LAST, distinct_vehicle_count,
+        null_rate_event_id NULLS LAST, null_rate_vehicle_id NULLS LAST, null_rate_ts NULLS LAST,
+        null_rate_speed_mph NULLS LAST) AS seq FROM runs),
+l AS (
+  SELECT seq, grp, day, 'row_count' AS metric, CAST(row_count AS DOUBLE) AS value FROM h
+  UNION ALL SELECT seq, grp, day, 'disengagement_rate', disengagement_rate FROM h
+  UNION ALL SELECT seq, grp, day, 'null_rate_event_id', null_rate_event_id FROM h
+  UNION ALL SELECT seq, grp, day, 'null_rate_vehicle_id', null_rate_vehicle_id FROM h
+  UNION ALL SELECT seq, grp, day, 'null_rate_ts', null_rate_ts FROM h
+  UNION ALL SELECT seq, grp, day, 'null_rate_speed_mph', null_rate_speed_mph FROM h),
+s AS (
+  SELECT grp, day, metric, value, CAST(count(*) OVER w AS INTEGER) AS prior_runs, avg(value) OVER w AS mean,
+         stddev_samp(value) OVER w AS std, quantile_cont(value, 0.25) OVER w AS q1,
+         quantile_cont(value, 0.75) OVER w AS q3
+  FROM l WINDOW w AS (PARTITION BY metric ORDER BY seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)),
+vol AS (SELECT *, CASE WHEN mean <= 0 THEN 0.0 ELSE (mean - value) / mean END AS d,
+               CASE WHEN std > 0 THEN (value - mean) / std ELSE 0.0 END AS zz
+        FROM s WHERE grp = 1 AND metric = 'row_count'),
+dr AS ({_DRIFT_SCORE_SQL.format(source="s WHERE grp = 1 AND metric <> 'row_count'")}),
+silver AS ({SILVER_EVENTS_SQL}),
+dv AS (SELECT DISTINCT CAST(ts AS DATE) AS day, vehicle_id FROM silver WHERE ts IS NOT NULL AND vehicle_id IS NOT NULL),
+nd AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM days),
+prev AS (
+  SELECT DISTINCT nd.next_day AS day, dv.vehicle_id FROM dv JOIN nd USING (day) WHERE nd.next_day IS NOT NULL
+  UNION
+  SELECT (SELECT min(day) FROM days), vehicle_id FROM run_vehicles
+  WHERE run_ts = (SELECT max(run_ts) FROM run_vehicles) AND (SELECT min(day) FROM days) IS NOT NULL),
+dropout AS (
+  SELECT p.day, count(*) AS previous_vehicles,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dv WHERE dv.day = p.day AND dv.vehicle_id = p.vehicle_id))
+           AS missing_vehicles
+  FROM prev p GROUP BY p.day)
+SELECT day, 1 AS ordinal, 'volume_drop' AS "check",
+       CASE WHEN prior_runs < 3 THEN 'pass' WHEN d > 0.30 OR zz < -2.0 THEN 'fail'
+            WHEN d > 0.15 OR zz < -1.5 THEN 'warn' ELSE 'pass' END AS status, value AS observed FROM vol
+UNION ALL
+SELECT day, 2, 'freshness', CASE WHEN max_ts_lag_seconds > 86400 THEN 'fail' WHEN max_ts_lag_seconds > 43200 THEN 'warn'
+       ELSE 'pass' END, max_ts_lag_seconds FROM days
+UNION ALL
+SELECT day, CASE metric WHEN 'disengagement_rate' THEN 3 WHEN 'null_rate_event_id' THEN 4
+                        WHEN 'null_rate_vehicle_id' THEN 5 WHEN 'null_rate_ts' THEN 6 ELSE 7 END,
+       'drift_' || metric, {_DRIFT_STATUS_SQL}, value FROM dr
+UNION ALL
+SELECT days.day, 8, 'vehicle_dropout',
+       CASE WHEN coalesce(previous_vehicles, 0) = 0 THEN 'pass'
+            WHEN missing_vehicles / previous_vehicles >= 0.10 THEN 'fail'
+            WHEN missing_vehicles > 0 THEN 'warn' ELSE 'pass' END,
+       CASE WHEN coalesce(previous_vehicles, 0) > 0 THEN missing_vehicles ELSE distinct_vehicle_count END
+FROM days LEFT JOIN dropout USING (day)
+"""

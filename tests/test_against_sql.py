@@ -64,6 +64,7 @@ CASES = {
     "drift": (jobs.drift_job, anomaly.DRIFT_SQL),
     "vehicle_dropout": (jobs.vehicle_dropout_job, anomaly.VEHICLE_DROPOUT_SQL),
     "tier2_checks": (jobs.tier2_checks_job, anomaly.TIER2_CHECKS_SQL),
+    "tier2_daily_backfill": (jobs.tier2_daily_backfill_job, anomaly.TIER2_DAILY_BACKFILL_SQL),
     "build_gold": (jobs.build_gold_job, flows.BUILD_GOLD_SQL),
     "transform_rebuild": (jobs.transform_rebuild_job, flows.TRANSFORM_REBUILD_SQL),
     "publish_analytics": (jobs.publish_analytics_job, flows.PUBLISH_ANALYTICS_SQL),
