@@ -5,8 +5,8 @@ These helpers number rows in a total order without that bottleneck:
 
 * ``global_row_number`` range-partitions on the sort key, counts rows per
   range, turns the counts (one small row per partition) into offsets, and adds
-  each row's position inside its sorted range.  Only the offsets table, whose
-  size is the partition count, is broadcast.  The range-partitioned rows are
+  each row's position inside its sorted range.  The offsets table has one
+  entry per partition and is applied as a literal lookup.  The range-partitioned rows are
   written once to a stage table in the shared checkpoint folder: range bounds
   come from a sample, so positions and counts must be read from the same
   stored copy rather than from two evaluations that could sample differently.
@@ -28,12 +28,9 @@ def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1..n in ``order``, which must be a total order of the rows.
-
-    The result is dense and deterministic because ties are impossible in a
-    total order.  Rows keep all their columns.
-    """
+def _range_stage(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order`` with their partition id and
+    position, written once so every later read sees the same assignment."""
     n = num_partitions or _default_partitions(df)
     ranged = (
         df.repartitionByRange(n, *order)
@@ -41,47 +38,65 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", nu
         .withColumn("_rank_part", F.spark_partition_id())
         .withColumn("_rank_pos", F.monotonically_increasing_id())
     )
-    ranged = stage_table(ranged, "ranked")
-    counts = ranged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
-    # One row per range partition: the running total is computed on a table
-    # whose size is the partition count, never the data size.
-    offsets = counts.select(
-        "_rank_part",
-        F.coalesce(
-            F.sum("_rank_n").over(Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_rank_offset"),
-    )
-    local = F.col("_rank_pos") - F.shiftleft(F.col("_rank_part").cast("bigint"), 33)
-    return (
-        ranged.join(F.broadcast(offsets), "_rank_part")
-        .withColumn(name, (F.col("_rank_offset") + local + 1).cast("bigint"))
-        .drop("_rank_part", "_rank_pos", "_rank_offset")
-    )
+    return stage_table(ranged, "ranked")
+
+
+def _lookup(key: Column, values: dict) -> Column:
+    """``values[key]`` for a small literal table (one entry per partition or set)."""
+    if not values:
+        return F.lit(0).cast("bigint")
+    pairs = [x for k in sorted(values) for x in (F.lit(k), F.lit(int(values[k])).cast("bigint"))]
+    return F.element_at(F.create_map(*pairs), key)
+
+
+def _running_before(counts: dict) -> dict:
+    """Rows in all keys before each key, in key order."""
+    out, total = {}, 0
+    for k in sorted(counts):
+        out[k] = total
+        total += counts[k]
+    return out
+
+
+def _local_position() -> Column:
+    # monotonically_increasing_id is (partition id << 33) + row index.
+    return F.col("_rank_pos") - F.shiftleft(F.col("_rank_part").cast("bigint"), 33)
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1..n in ``order``, which must be a total order of the rows.
+
+    The result is dense and deterministic because ties are impossible in a
+    total order.  Rows keep all their columns.  Per-partition row counts (one
+    small row per range partition) are gathered and applied as a literal
+    offset table, so no join is needed.
+    """
+    staged = _range_stage(df, order, num_partitions)
+    counts = {r["_rank_part"]: r["n"] for r in staged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offset = _lookup(F.col("_rank_part"), _running_before(counts))
+    return staged.withColumn(name, (offset + _local_position() + 1).cast("bigint")).drop("_rank_part", "_rank_pos")
 
 
 def row_number_within_sets(df: DataFrame, set_col: str, order: list[Column], name: str = "rank") -> DataFrame:
     """Dense 1-based numbering inside each of a few sets, with one numbering pass.
 
     Rows are numbered globally in the order (set, ``order``); the row count of
-    the sets before each set, from a table with one row per set, turns the
-    global position into the position inside the set.  ``order`` must be a
-    total order within each set; columns that belong to other sets may be
-    NULL.
+    the sets before each set turns the global position into the position
+    inside the set.  ``order`` must be a total order within each set; columns
+    that belong to other sets may be NULL.  Both offset tables have one entry
+    per range partition or set and are applied as literals.
     """
-    numbered = global_row_number(df, [F.col(set_col).asc(), *order], "_set_pos")
-    before = numbered.groupBy(set_col).agg(F.count(F.lit(1)).alias("_set_n")).select(
-        set_col,
-        F.coalesce(
-            F.sum("_set_n").over(Window.orderBy(set_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_set_before"),
-    )
-    keyed = (
-        numbered.join(F.broadcast(before), set_col)
-        .withColumn(name, (F.col("_set_pos") - F.col("_set_before")).cast("bigint"))
-        .drop("_set_pos", "_set_before")
-    )
-    return stage_table(keyed, "ranked-sets")
+    staged = _range_stage(df, [F.col(set_col).asc(), *order], None)
+    rows = staged.groupBy("_rank_part", set_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    per_part: dict = {}
+    per_set: dict = {}
+    for r in rows:
+        per_part[r["_rank_part"]] = per_part.get(r["_rank_part"], 0) + r["n"]
+        per_set[r[set_col]] = per_set.get(r[set_col], 0) + r["n"]
+    position = _lookup(F.col("_rank_part"), _running_before(per_part)) + _local_position() + 1
+    return staged.withColumn(
+        name, (position - _lookup(F.col(set_col), _running_before(per_set))).cast("bigint")
+    ).drop("_rank_part", "_rank_pos")
 
 
 def group_positions(
