@@ -119,6 +119,25 @@ def all_scenarios(fact: DataFrame, weather: DataFrame, location: DataFrame, vehi
     }
 
 
+def scenario_daily_counts(fact: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per UTC day of the fact's ``ts``: events, disengagements, and the rows
+    the two event scenario lists hold for that day, to follow scenario
+    volume run by run.  One aggregation over the fact joined to the weather
+    dimension; days without fact rows are absent."""
+    from fleetlake.functions.expressions import count_true, utc_date
+
+    cond = F.col("condition")
+    base = fact.join(weather.select("weather_key", "condition"), "weather_key")
+    return base.groupBy(utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        count_true(F.col("disengagement")).alias("disengagement_count"),
+        count_true(F.col("hard_brake") & cond.isin(BAD_BRAKING_WEATHER)).alias("hard_brakes_bad_weather"),
+        count_true(F.col("autopilot_engaged") & (F.col("speed_mph") > HIGH_SPEED_MPH) & ~cond.eqNullSafe(CLEAR_WEATHER)).alias(
+            "highspeed_autopilot_poor_weather"
+        ),
+    )
+
+
 # Reference SQL (DuckDB, over a view ``telemetry_bronze``) for the scenario lists.
 DISENGAGEMENT_CLUSTERS_SQL = f"""
 SELECT row_number() OVER (ORDER BY disengagement_count DESC, lat_bucket ASC NULLS LAST, lon_bucket ASC NULLS LAST) AS rank,
@@ -156,3 +175,13 @@ HIGHSPEED_AUTOPILOT_POOR_WEATHER_SQL = _EVENT_SCENARIO_SQL.format(
     vehicle=DIM_VEHICLE_SQL,
     location=DIM_LOCATION_SQL,
 )
+
+SCENARIO_DAILY_COUNTS_SQL = f"""
+SELECT CAST(f.ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(*) FILTER (WHERE f.disengagement) AS BIGINT) AS disengagement_count,
+       CAST(count(*) FILTER (WHERE f.hard_brake AND w.condition IN ('rain', 'snow')) AS BIGINT) AS hard_brakes_bad_weather,
+       CAST(count(*) FILTER (WHERE f.autopilot_engaged AND f.speed_mph > 65 AND w.condition IS DISTINCT FROM 'clear')
+            AS BIGINT) AS highspeed_autopilot_poor_weather
+FROM ({FACT_DRIVE_EVENTS_SQL}) f JOIN ({DIM_WEATHER_SQL}) w USING (weather_key)
+GROUP BY 1
+"""

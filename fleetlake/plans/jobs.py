@@ -196,6 +196,11 @@ def highspeed_autopilot_poor_weather_job(spark, data_dir):
     )
 
 
+def scenario_daily_counts_job(spark, data_dir):
+    g = gold(spark, data_dir)
+    return scenarios.scenario_daily_counts(g["fact_drive_events"], g["dim_weather"])
+
+
 def publish_analytics_job(spark, data_dir):
     layout = _layout(spark, "publish_analytics")
     flows.build_gold(flows.build_silver(telemetry(spark, data_dir), layout), layout)

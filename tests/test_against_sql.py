@@ -39,6 +39,7 @@ CASES = {
         jobs.highspeed_autopilot_poor_weather_job,
         scenarios.HIGHSPEED_AUTOPILOT_POOR_WEATHER_SQL,
     ),
+    "scenario_daily_counts": (jobs.scenario_daily_counts_job, scenarios.SCENARIO_DAILY_COUNTS_SQL),
     "metric_slice": (jobs.metric_slice_job, serving.METRIC_SLICE_SQL),
     "kpi_cards": (jobs.kpi_cards_job, serving.KPI_CARDS_SQL),
     "scenario_points": (jobs.scenario_points_job, serving.SCENARIO_POINTS_SQL),
