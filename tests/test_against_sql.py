@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star
-from fleetlake.plans import flows, jobs
+from fleetlake.plans import flows, jobs, streams
 
 from .frames import assert_same_rows
 
@@ -66,6 +66,12 @@ CASES = {
     "vehicle_dropout": (jobs.vehicle_dropout_job, anomaly.VEHICLE_DROPOUT_SQL),
     "tier2_checks": (jobs.tier2_checks_job, anomaly.TIER2_CHECKS_SQL),
     "tier2_daily_backfill": (jobs.tier2_daily_backfill_job, anomaly.TIER2_DAILY_BACKFILL_SQL),
+    "stream_land_bronze": (streams.stream_land_bronze_job, clean.LANDED_BRONZE_SQL),
+    "stream_silver": (streams.stream_silver_job, clean.SILVER_EVENTS_SQL),
+    "stream_metric_safety": (streams.stream_metric_safety_job, metrics.METRIC_SAFETY_SQL),
+    "stream_hourly_trend": (streams.stream_hourly_trend_job, serving.HOURLY_TREND_SQL),
+    "stream_disengagement_clusters": (streams.stream_disengagement_clusters_job, scenarios.DISENGAGEMENT_CLUSTERS_SQL),
+    "stream_run_monitor": (streams.stream_run_monitor_job, anomaly.DAILY_RUN_SUMMARIES_SQL),
     "build_gold": (jobs.build_gold_job, flows.BUILD_GOLD_SQL),
     "transform_rebuild": (jobs.transform_rebuild_job, flows.TRANSFORM_REBUILD_SQL),
     "publish_analytics": (jobs.publish_analytics_job, flows.PUBLISH_ANALYTICS_SQL),
