@@ -27,7 +27,7 @@ FACT_KEYS = [
 
 
 def schema_problems(schema: T.StructType) -> list[str]:
-    """Fields that are missing or have another type than the contract.
+    """Fields that are missing or have another type than the fixed schema.
 
     Extra columns, order and nullability are ignored.  ``ts`` must be a
     time-zone-aware timestamp, so ``TIMESTAMP_NTZ`` is a problem.

@@ -13,7 +13,7 @@
 * Live views (safety metric, hourly trend, clusters, daily run summaries) are
   refreshed from the current silver after each batch.
 
-No watermark is set: the contracts keep every late row, so the dedup state
+No watermark is set: every late row must be kept, so the dedup state
 holds one entry per event id.  Use a disk-backed state store (RocksDB) for
 large fleets.
 """
