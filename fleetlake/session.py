@@ -63,3 +63,29 @@ def stage_table(df, tag: str):
     path = f"{checkpoint_root(spark)}/fleetlake-stage/{tag}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one job run, in a fresh folder under the shared
+    checkpoint folder, that the job can delete again as soon as a later table
+    no longer needs them."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = job_workspace(spark, job)
+        self._written: set[str] = set()
+
+    def store(self, df, name: str):
+        """Write ``df`` once and return the stored rows."""
+        if name in self._written:
+            raise ValueError(f"{name} is already stored")
+        self._written.add(name)
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this workspace stored."""
+        for name in names:
+            self._written.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
