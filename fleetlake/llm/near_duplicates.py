@@ -30,6 +30,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SURE_DISTANCE = 2 * CHUNKS - 1
 # Two sets of similarity 0.8 differ in more symbols than this once in a million.
 LARGEST_DISTANCE = 22
+# Groups are compared in blocks of about this many shingles.
+BLOCK_SHINGLES = 50_000
 
 _WEIGHTS = words.byte_weights(words.WHITE_SPACE, lower=True)
 _FACTORS = words.mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -151,22 +153,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     links = _confirmed(heads, sets, docs, shingle_words, similarity, work, "heads")
     groups = connected_components(links, work, "first")
 
-    # Then every member that is not in its head's group meets all other groups of
-    # the bucket, so that no link between two groups is lost.
-    grouped = members.join(groups, "id", "left").select("key", "id", "head", F.coalesce("component", "id").alias("component"))
+    # Then every member that is not in its head's group is compared with all groups
+    # it shares a bucket with, so that no link between two groups is lost.
     head_groups = groups.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    grouped = grouped.join(head_groups, "head", "left").withColumn("apart", F.col("component") != F.coalesce("head_component", "head"))
-    grouped = work.store(grouped.select("key", "id", "head", "component", "apart"), "grouped")
-    mixed = grouped.where("apart").select("key").distinct()
-    x = grouped.where("apart").select("key", F.col("id").alias("a"), F.col("component").alias("a_component"))
-    y = grouped.join(mixed, "key", "left_semi").where("id <> head").select("key", F.col("id").alias("b"), "component", F.col("apart").alias("b_apart"))
-    rest = (
-        x.join(y, "key")
-        .where("a_component <> component AND (a < b OR NOT b_apart)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(rest, sets, docs, shingle_words, similarity, work, "rest")
+    grouped = members.join(groups, "id", "left").join(head_groups, "head", "left")
+    grouped = grouped.select("key", "id", F.col("component").alias("linked"), F.coalesce("component", "id").alias("component"), F.coalesce("head_component", "head").alias("near"))
+    more = _links_between(work.store(grouped, "grouped"), sets, docs, shingle_words, similarity, work)
     components = connected_components(links.union(more), work, "last")
 
     by_set = linkable.groupBy(*same_set).agg(F.min("doc_id").alias("id"))
@@ -196,3 +188,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, si
     links = work.store(both.where(F.round(100 * F.lit(similarity)).cast("long") * union <= 100 * F.col("shared")).select("a", "b").distinct(), f"{name}-links")
     work.drop(f"{name}-near", f"{name}-sets")
     return links
+
+
+def _links_between(grouped: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float, work: Workspace) -> DataFrame:
+    """Links between different groups that share a bucket, one at least for each
+    document and group that have any.
+
+    Documents without a link so far are filed with a group near them. Files are cut
+    into blocks of bounded size, and blocks are compared as a whole: only links
+    leave a task, never the pairs that were looked at.
+    """
+    files = grouped.groupBy("id").agg(F.first("component").alias("component"), F.coalesce(F.first("linked"), F.min("near")).alias("file"))
+    files = work.store(files.join(sets.groupBy("id").agg(F.max("n_shingles").alias("n")), "id"), "files")
+    apart = grouped.where("component <> near").select("key", F.col("id").alias("asked_id"))
+    present = grouped.join(apart.select("key").distinct(), "key", "left_semi").join(files.select("id", "file"), "id").select("key", "file").distinct()
+    asked = work.store(apart.join(present, "key").select(F.col("asked_id").alias("id"), F.col("file").alias("asked_file")).distinct(), "asked")
+
+    met = asked.select(F.col("asked_file").alias("file")).distinct()
+    wanted = files.join(met, "file", "left_semi").select("id").union(asked.select("id")).distinct()
+    whole = docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
+    whole = work.store(whole.join(files, "id"), "files-sets")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy("file").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+        rows = rows.join(counts, "file").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        return rows.groupBy("file", "block").agg(F.collect_list(F.struct("id", "component", "shingles")).alias(name)).drop("block")
+
+    sought = whole.drop("file").join(asked, "id").withColumnRenamed("asked_file", "file")
+    pairs = blocks(sought, "asked").join(blocks(whole.join(met, "file", "left_semi"), "held"), "file")
+    return work.store(pairs.select("asked", "held").mapInArrow(_compare(round(100 * similarity)), "a long, b long"), "links-between")
+
+
+def _compare(percent: int):
+    def unpack(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ids, components, shingles = column.slice(row, 1).flatten().flatten()
+        sizes = shingles.value_lengths().to_numpy()
+        return ids.to_numpy(), components.to_numpy(), shingles.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            a, b = [], []
+            for row in range(part.num_rows):
+                asked, own, sought, bounds = unpack(part.column("asked"), row)
+                held, groups, values, ends = unpack(part.column("held"), row)
+                names, codes = np.unique(values, return_inverse=True)
+                for k, name in enumerate(asked):
+                    mine = sought[bounds[k] : bounds[k + 1]]
+                    at = np.searchsorted(names, mine)
+                    at = at[names[np.minimum(at, len(names) - 1)] == mine]
+                    has = np.zeros(len(names), np.int32)
+                    has[at] = 1
+                    shared = np.add.reduceat(has[codes], ends[:-1])
+                    near = 100 * shared >= percent * (len(mine) + np.diff(ends) - shared)
+                    near = np.flatnonzero(near & (groups != own[k]))
+                    # One link is enough to join the document with a group.
+                    near = near[np.unique(groups[near], return_index=True)[1]]
+                    a += [name] * len(near)
+                    b += held[near].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return compare
