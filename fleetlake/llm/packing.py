@@ -8,6 +8,7 @@ it, which fill the window in that order. What does not fit seeds the next window
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ TASK_SEQUENCES = 1 << 40
 SATURATION = 1.5
 LENGTH_EFFECT = 0.75
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,6 +61,12 @@ class WordTokenizer:
         return [np.frombuffer(b"".join([*map(ids, own), end]), "<u4") for own in split]
 
 
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that known words stay known."""
+    return WordTokenizer(path)
+
+
 class LexicalIndex:
     """Inverted index of a shard with a BM25 weight for each token and document."""
 
@@ -140,7 +147,7 @@ def _pack(tokenizer_path: str, capacity: int, names: pa.DataType):
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         packer = Packer(capacity, TaskContext.get().partitionId() * TASK_SEQUENCES)
         for part in words.text_slices(batches):
             pieces = list(packer.add_shard(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist())))
