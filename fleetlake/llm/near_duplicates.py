@@ -178,7 +178,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, si
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(fits & _near("s_a", "s_b")).select("a", "b")
     near = work.store(near, f"{name}-near")
     asked = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    whole = work.store(docs.join(asked, "doc_id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>"), f"{name}-sets")
+    whole = work.store(_whole_sets(docs, asked, size), f"{name}-sets")
     both = (
         near.join(whole.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(whole.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -190,6 +190,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, si
     return links
 
 
+def _whole_sets(docs: DataFrame, asked: DataFrame, size: int) -> DataFrame:
+    """Whole shingle sets of some documents. Their number grows with the corpus, so
+    they are matched by a sort-merge join at every size and never broadcast."""
+    return docs.join(asked.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
+
+
 def _links_between(grouped: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float, work: Workspace) -> DataFrame:
     """Links between different groups that share a bucket, one at least for each
     document and group that have any.
@@ -206,7 +212,7 @@ def _links_between(grouped: DataFrame, sets: DataFrame, docs: DataFrame, size: i
 
     met = asked.select(F.col("asked_file").alias("file")).distinct()
     wanted = files.join(met, "file", "left_semi").select("id").union(asked.select("id")).distinct()
-    whole = docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
+    whole = _whole_sets(docs, wanted.withColumnRenamed("id", "doc_id"), size)
     whole = work.store(whole.join(files, "id"), "files-sets")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
