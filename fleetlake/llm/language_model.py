@@ -212,28 +212,28 @@ def train_model(docs: DataFrame, states: int = STATES, steps: int = STEPS) -> Co
 
     # The lowest power of two that no more words reach than may travel to each task.
     sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
-    room, power = FREQUENT_WORDS, 63
+    room, power = FREQUENT_WORDS, 62
     for row in sizes:
         room -= row["count"]
         if room < 0:
             break
         power = row["power"]
-    frequent = counts.where(F.col("n") >= F.lit(2**power)).select("word", "n").toPandas()
-    hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    frequent = counts.where(F.col("n") >= F.lit(2**power)).select("word", "n").toArrow()
+    hashes = frequent["word"].to_numpy().view(np.uint64)
     order = hashes.argsort()
 
     model = MarkovModel.initial(mass, states)
     fields = T.StructType([T.StructField("class", T.IntegerType()), *(T.StructField(f"s{k}", T.DoubleType()) for k in range(states))])
     for _ in range(steps if total.tokens else 0):
         shared = spark.sparkContext.broadcast(model)
-        sums = texts.mapInArrow(_expect(shared), fields).groupBy("class").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(states))).toPandas()
-        number, values = sums["class"].to_numpy(), sums.drop(columns="class").to_numpy(np.float64)
+        sums = texts.mapInArrow(_expect(shared), fields).groupBy("class").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(states))).toArrow()
+        number, values = sums["class"].to_numpy(), np.stack([sums[f"s{k}"].to_numpy() for k in range(states)], 1)
         emit, rest = np.zeros((CLASSES, states)), np.zeros((states + 1, states))
         emit[number[number >= 0]] = values[number >= 0]
         rest[-1 - number[number < 0]] = values[number < 0]
         model = MarkovModel.from_counts(rest[-1], rest[:-1], emit, mass)
         shared.destroy()
-    return CorpusModel(model, mass, int(total.tokens), int(total.words), hashes[order], frequent["n"].to_numpy(np.int64)[order], counts)
+    return CorpusModel(model, mass, int(total.tokens), int(total.words), hashes[order], frequent["n"].to_numpy()[order], counts)
 
 
 def _score(shared, columns: list[str]):
