@@ -96,10 +96,12 @@ class LanguageFilters:
 
 def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilters:
     """Fit filters to ``text`` and ``lang``, on at most ``sample_rows`` texts per
-    language, chosen by a hash of the text. Rows without either are ignored."""
+    language, drawn at random. Rows without either are ignored."""
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows).drop("place")
+    # Few more rows than needed are drawn first, so that no large language is sorted.
+    drawn = rows.withColumn("draw", F.rand(1)).join(rows.groupBy("lang").count(), "lang").where(F.col("draw") * F.col("count") < 1.2 * sample_rows + 50)
+    order = Window.partitionBy("lang").orderBy("draw")
+    sample = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows).select("lang", "text")
     counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     grams: dict[str, list[int]] = {}

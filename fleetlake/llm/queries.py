@@ -96,5 +96,6 @@ PAGE_RULES = [
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of every page is allowed."""
-    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    rows = [F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in PAGE_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     return url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
