@@ -4,12 +4,10 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import collections
-import hashlib
 import math
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pytest
