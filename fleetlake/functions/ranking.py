@@ -41,8 +41,20 @@ def _range_stage(df: DataFrame, order: list[Column], num_partitions: int | None)
     return stage_table(ranged, "ranked")
 
 
+def _partition_offset(counts: dict[int, int]) -> Column:
+    """Rows in all partitions before each row's own. The offsets travel as one
+    string, so that thousands of partitions cost no more to plan than one."""
+    total, offsets = 0, []
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(str(total))
+        total += counts.get(part, 0)
+    if not offsets:
+        return F.lit(0).cast("bigint")
+    return F.get(F.split(F.lit(",".join(offsets)), ",").cast("array<bigint>"), F.col("_rank_part"))
+
+
 def _lookup(key: Column, values: dict) -> Column:
-    """``values[key]`` for a small literal table (one entry per partition or set)."""
+    """``values[key]`` for a literal table of a few sets."""
     if not values:
         return F.lit(0).cast("bigint")
     pairs = [x for k in sorted(values) for x in (F.lit(k), F.lit(int(values[k])).cast("bigint"))]
@@ -73,8 +85,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", nu
     """
     staged = _range_stage(df, order, num_partitions)
     counts = {r["_rank_part"]: r["n"] for r in staged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offset = _lookup(F.col("_rank_part"), _running_before(counts))
-    return staged.withColumn(name, (offset + _local_position() + 1).cast("bigint")).drop("_rank_part", "_rank_pos")
+    return staged.withColumn(name, (_partition_offset(counts) + _local_position() + 1).cast("bigint")).drop("_rank_part", "_rank_pos")
 
 
 def row_number_within_sets(df: DataFrame, set_col: str, order: list[Column], name: str = "rank") -> DataFrame:
@@ -93,7 +104,7 @@ def row_number_within_sets(df: DataFrame, set_col: str, order: list[Column], nam
     for r in rows:
         per_part[r["_rank_part"]] = per_part.get(r["_rank_part"], 0) + r["n"]
         per_set[r[set_col]] = per_set.get(r[set_col], 0) + r["n"]
-    position = _lookup(F.col("_rank_part"), _running_before(per_part)) + _local_position() + 1
+    position = _partition_offset(per_part) + _local_position() + 1
     return staged.withColumn(
         name, (position - _lookup(F.col(set_col), _running_before(per_set))).cast("bigint")
     ).drop("_rank_part", "_rank_pos")

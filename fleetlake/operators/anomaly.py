@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.expressions import count_true, epoch_seconds, is_true, next_utc_midnight, utc_date
 from fleetlake.functions.ranking import global_row_number
-from fleetlake.operators.clean import SILVER_EVENTS_SQL
 from fleetlake.operators.gates import FAIL, PASS, WARN
 from fleetlake.schema import RUN_HISTORY_COLUMNS
 
@@ -449,211 +448,3 @@ def overall_status(checks: DataFrame) -> DataFrame:
     )
     worst = F.when(F.col("fail_count") > 0, F.lit(FAIL)).when(F.col("warn_count") > 0, F.lit(WARN)).otherwise(F.lit(PASS))
     return counts.select(worst.alias("overall_status"), "fail_count", "warn_count", "pass_count")
-
-
-# Reference SQL (DuckDB, over views ``telemetry_bronze``, ``run_history`` and
-# ``run_vehicles``) for run profiling and Tier 2 scoring, as of 2026-03-29.
-_AS_OF_SQL = "TIMESTAMPTZ '2026-03-29 00:00:00+00'"
-
-_SUMMARY_MEASURES_SQL = """
-  CAST(count(*) AS BIGINT) AS row_count,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE disengagement) / count(*) END AS disengagement_rate,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE autopilot_engaged) / count(*) END AS autopilot_share,
-  epoch({as_of}) - epoch(max(ts)) AS max_ts_lag_seconds,
-  CAST(count(DISTINCT vehicle_id) AS BIGINT) AS distinct_vehicle_count,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE event_id IS NULL) / count(*) END AS null_rate_event_id,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE vehicle_id IS NULL) / count(*) END AS null_rate_vehicle_id,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE ts IS NULL) / count(*) END AS null_rate_ts,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE speed_mph IS NULL) / count(*) END AS null_rate_speed_mph
-"""
-
-RUN_SUMMARY_SQL = f"""
-SELECT {_AS_OF_SQL} AS run_ts, {_SUMMARY_MEASURES_SQL.format(as_of=_AS_OF_SQL)}
-FROM ({SILVER_EVENTS_SQL})
-"""
-
-DAILY_RUN_SUMMARIES_SQL = f"""
-SELECT day, run_ts, row_count, disengagement_rate, autopilot_share, max_ts_lag_seconds, distinct_vehicle_count,
-       null_rate_event_id, null_rate_vehicle_id, null_rate_ts, null_rate_speed_mph
-FROM (SELECT CAST(ts AS DATE) AS day, CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS run_ts,
-             {_SUMMARY_MEASURES_SQL.format(as_of="CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ)")}
-      FROM ({SILVER_EVENTS_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2)
-"""
-
-CURRENT_VEHICLES_SQL = f"SELECT DISTINCT vehicle_id FROM ({SILVER_EVENTS_SQL}) WHERE vehicle_id IS NOT NULL"
-
-_HISTORY_LONG_SQL = """
-WITH h AS (SELECT *, row_number() OVER (ORDER BY run_ts, row_count, disengagement_rate NULLS LAST,
-             autopilot_share NULLS LAST, max_ts_lag_seconds NULLS LAST, distinct_vehicle_count,
-             null_rate_event_id NULLS LAST, null_rate_vehicle_id NULLS LAST, null_rate_ts NULLS LAST,
-             null_rate_speed_mph NULLS LAST) AS seq
-           FROM run_history),
-l AS (
-  SELECT seq, run_ts, 'row_count' AS metric, CAST(row_count AS DOUBLE) AS value FROM h
-  UNION ALL SELECT seq, run_ts, 'disengagement_rate', disengagement_rate FROM h
-  UNION ALL SELECT seq, run_ts, 'null_rate_event_id', null_rate_event_id FROM h
-  UNION ALL SELECT seq, run_ts, 'null_rate_vehicle_id', null_rate_vehicle_id FROM h
-  UNION ALL SELECT seq, run_ts, 'null_rate_ts', null_rate_ts FROM h
-  UNION ALL SELECT seq, run_ts, 'null_rate_speed_mph', null_rate_speed_mph FROM h),
-s AS (
-  SELECT seq, run_ts, metric, value, CAST(count(*) OVER w AS INTEGER) AS prior_runs, avg(value) OVER w AS mean,
-         stddev_samp(value) OVER w AS std, quantile_cont(value, 0.25) OVER w AS q1,
-         quantile_cont(value, 0.75) OVER w AS q3
-  FROM l WINDOW w AS (PARTITION BY metric ORDER BY seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
-"""
-
-TRAILING_BASELINE_SQL = _HISTORY_LONG_SQL + "SELECT run_ts, metric, prior_runs, mean, std, q1, q3 FROM s"
-
-VOLUME_DROP_SQL = _HISTORY_LONG_SQL + """,
-v AS (SELECT *, CASE WHEN mean <= 0 THEN 0.0 ELSE (mean - value) / mean END AS d,
-             CASE WHEN std > 0 THEN (value - mean) / std ELSE 0.0 END AS zz
-      FROM s WHERE metric = 'row_count')
-SELECT run_ts, CAST(value AS BIGINT) AS row_count, prior_runs, mean, std,
-       CASE WHEN prior_runs >= 3 THEN d END AS drop_frac, CASE WHEN prior_runs >= 3 THEN zz END AS z,
-       CASE WHEN prior_runs < 3 THEN 'pass'
-            WHEN d > 0.30 OR zz < -2.0 THEN 'fail'
-            WHEN d > 0.15 OR zz < -1.5 THEN 'warn' ELSE 'pass' END AS status
-FROM v
-"""
-
-FRESHNESS_SQL = """
-SELECT run_ts, max_ts_lag_seconds AS lag_seconds,
-       CASE WHEN max_ts_lag_seconds > 86400 THEN 'fail' WHEN max_ts_lag_seconds > 43200 THEN 'warn' ELSE 'pass' END
-         AS status
-FROM run_history
-"""
-
-_DRIFT_SCORE_SQL = """
-SELECT *,
-  CASE WHEN value IS NULL THEN NULL
-       WHEN mean IS NULL OR mean <= 0 THEN CASE WHEN value > 0 THEN 'inf'::DOUBLE ELSE 0.0 END
-       ELSE abs(value - mean) / mean END AS rel,
-  coalesce(value < q1 - 3.0 * (q3 - q1) OR value > q3 + 3.0 * (q3 - q1)
-           OR (std > 0 AND abs((value - mean) / std) > 3.0), FALSE) AS out_fail,
-  coalesce(value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
-           OR (std > 0 AND abs((value - mean) / std) > 2.0), FALSE) AS out_warn
-FROM {source}
-"""
-
-_DRIFT_STATUS_SQL = """
-CASE WHEN prior_runs < 3 THEN 'pass'
-     WHEN out_fail AND coalesce(rel > 1.0, FALSE) THEN 'fail'
-     WHEN out_warn AND coalesce(rel > 0.5, FALSE) THEN 'warn' ELSE 'pass' END
-"""
-
-DRIFT_SQL = _HISTORY_LONG_SQL + f""",
-d AS ({_DRIFT_SCORE_SQL.format(source="s WHERE metric <> 'row_count'")})
-SELECT run_ts, metric, value, prior_runs, rel, {_DRIFT_STATUS_SQL} AS status FROM d
-"""
-
-VEHICLE_DROPOUT_SQL = f"""
-WITH prev AS (SELECT DISTINCT vehicle_id FROM run_vehicles WHERE run_ts = (SELECT max(run_ts) FROM run_vehicles)),
-cur AS ({CURRENT_VEHICLES_SQL}),
-c AS (SELECT CAST(count(*) AS BIGINT) AS previous_vehicles,
-             CAST(count(*) FILTER (WHERE vehicle_id NOT IN (SELECT vehicle_id FROM cur)) AS BIGINT) AS missing_vehicles
-      FROM prev)
-SELECT 'vehicle_dropout' AS "check", previous_vehicles, missing_vehicles,
-       CASE WHEN previous_vehicles = 0 THEN 'pass'
-            WHEN missing_vehicles / previous_vehicles >= 0.10 THEN 'fail'
-            WHEN missing_vehicles > 0 THEN 'warn' ELSE 'pass' END AS status
-FROM c
-"""
-
-TIER2_CHECKS_SQL = f"""
-WITH cur AS ({RUN_SUMMARY_SQL}),
-prior AS (SELECT * FROM run_history ORDER BY run_ts DESC LIMIT 10),
-pl AS (
-  SELECT 'row_count' AS metric, CAST(row_count AS DOUBLE) AS value FROM prior
-  UNION ALL SELECT 'disengagement_rate', disengagement_rate FROM prior
-  UNION ALL SELECT 'null_rate_event_id', null_rate_event_id FROM prior
-  UNION ALL SELECT 'null_rate_vehicle_id', null_rate_vehicle_id FROM prior
-  UNION ALL SELECT 'null_rate_ts', null_rate_ts FROM prior
-  UNION ALL SELECT 'null_rate_speed_mph', null_rate_speed_mph FROM prior),
-stats AS (SELECT metric, CAST(count(*) AS INTEGER) AS prior_runs, avg(value) AS mean, stddev_samp(value) AS std,
-                 quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM pl GROUP BY metric),
-cl AS (
-  SELECT 'row_count' AS metric, CAST(row_count AS DOUBLE) AS value FROM cur
-  UNION ALL SELECT 'disengagement_rate', disengagement_rate FROM cur
-  UNION ALL SELECT 'null_rate_event_id', null_rate_event_id FROM cur
-  UNION ALL SELECT 'null_rate_vehicle_id', null_rate_vehicle_id FROM cur
-  UNION ALL SELECT 'null_rate_ts', null_rate_ts FROM cur
-  UNION ALL SELECT 'null_rate_speed_mph', null_rate_speed_mph FROM cur),
-s AS (SELECT cl.metric, cl.value, coalesce(stats.prior_runs, 0) AS prior_runs, mean, std, q1, q3
-      FROM cl LEFT JOIN stats USING (metric)),
-vol AS (SELECT *, CASE WHEN mean <= 0 THEN 0.0 ELSE (mean - value) / mean END AS d,
-               CASE WHEN std > 0 THEN (value - mean) / std ELSE 0.0 END AS zz FROM s WHERE metric = 'row_count'),
-dr AS ({_DRIFT_SCORE_SQL.format(source="s WHERE metric <> 'row_count'")}),
-dropout AS ({VEHICLE_DROPOUT_SQL})
-SELECT 1 AS ordinal, 'volume_drop' AS "check", 2 AS tier,
-       CASE WHEN prior_runs < 3 THEN 'pass' WHEN d > 0.30 OR zz < -2.0 THEN 'fail'
-            WHEN d > 0.15 OR zz < -1.5 THEN 'warn' ELSE 'pass' END AS status, value AS observed FROM vol
-UNION ALL
-SELECT 2, 'freshness', 2, CASE WHEN max_ts_lag_seconds > 86400 THEN 'fail' WHEN max_ts_lag_seconds > 43200 THEN 'warn'
-       ELSE 'pass' END, max_ts_lag_seconds FROM cur
-UNION ALL
-SELECT CASE metric WHEN 'disengagement_rate' THEN 3 WHEN 'null_rate_event_id' THEN 4 WHEN 'null_rate_vehicle_id' THEN 5
-                   WHEN 'null_rate_ts' THEN 6 ELSE 7 END, 'drift_' || metric, 2, {_DRIFT_STATUS_SQL}, value FROM dr
-UNION ALL
-SELECT 8, 'vehicle_dropout', 2, status,
-       CASE WHEN previous_vehicles > 0 THEN missing_vehicles ELSE (SELECT distinct_vehicle_count FROM cur) END
-FROM dropout
-"""
-
-TIER2_DAILY_BACKFILL_SQL = f"""
-WITH days AS ({DAILY_RUN_SUMMARIES_SQL}),
-runs AS (
-  SELECT 0 AS grp, CAST(NULL AS DATE) AS day, * FROM run_history
-  UNION ALL
-  SELECT 1, day, run_ts, row_count, disengagement_rate, autopilot_share, max_ts_lag_seconds, distinct_vehicle_count,
-         null_rate_event_id, null_rate_vehicle_id, null_rate_ts, null_rate_speed_mph FROM days),
-h AS (SELECT *, row_number() OVER (ORDER BY grp, day NULLS FIRST, run_ts, row_count, disengagement_rate NULLS LAST,
-        autopilot_share NULLS LAST, max_ts_lag_seconds NULLS LAST, distinct_vehicle_count,
-        null_rate_event_id NULLS LAST, null_rate_vehicle_id NULLS LAST, null_rate_ts NULLS LAST,
-        null_rate_speed_mph NULLS LAST) AS seq FROM runs),
-l AS (
-  SELECT seq, grp, day, 'row_count' AS metric, CAST(row_count AS DOUBLE) AS value FROM h
-  UNION ALL SELECT seq, grp, day, 'disengagement_rate', disengagement_rate FROM h
-  UNION ALL SELECT seq, grp, day, 'null_rate_event_id', null_rate_event_id FROM h
-  UNION ALL SELECT seq, grp, day, 'null_rate_vehicle_id', null_rate_vehicle_id FROM h
-  UNION ALL SELECT seq, grp, day, 'null_rate_ts', null_rate_ts FROM h
-  UNION ALL SELECT seq, grp, day, 'null_rate_speed_mph', null_rate_speed_mph FROM h),
-s AS (
-  SELECT grp, day, metric, value, CAST(count(*) OVER w AS INTEGER) AS prior_runs, avg(value) OVER w AS mean,
-         stddev_samp(value) OVER w AS std, quantile_cont(value, 0.25) OVER w AS q1,
-         quantile_cont(value, 0.75) OVER w AS q3
-  FROM l WINDOW w AS (PARTITION BY metric ORDER BY seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)),
-vol AS (SELECT *, CASE WHEN mean <= 0 THEN 0.0 ELSE (mean - value) / mean END AS d,
-               CASE WHEN std > 0 THEN (value - mean) / std ELSE 0.0 END AS zz
-        FROM s WHERE grp = 1 AND metric = 'row_count'),
-dr AS ({_DRIFT_SCORE_SQL.format(source="s WHERE grp = 1 AND metric <> 'row_count'")}),
-silver AS ({SILVER_EVENTS_SQL}),
-dv AS (SELECT DISTINCT CAST(ts AS DATE) AS day, vehicle_id FROM silver WHERE ts IS NOT NULL AND vehicle_id IS NOT NULL),
-nd AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM days),
-prev AS (
-  SELECT DISTINCT nd.next_day AS day, dv.vehicle_id FROM dv JOIN nd USING (day) WHERE nd.next_day IS NOT NULL
-  UNION
-  SELECT (SELECT min(day) FROM days), vehicle_id FROM run_vehicles
-  WHERE run_ts = (SELECT max(run_ts) FROM run_vehicles) AND (SELECT min(day) FROM days) IS NOT NULL),
-dropout AS (
-  SELECT p.day, count(*) AS previous_vehicles,
-         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dv WHERE dv.day = p.day AND dv.vehicle_id = p.vehicle_id))
-           AS missing_vehicles
-  FROM prev p GROUP BY p.day)
-SELECT day, 1 AS ordinal, 'volume_drop' AS "check",
-       CASE WHEN prior_runs < 3 THEN 'pass' WHEN d > 0.30 OR zz < -2.0 THEN 'fail'
-            WHEN d > 0.15 OR zz < -1.5 THEN 'warn' ELSE 'pass' END AS status, value AS observed FROM vol
-UNION ALL
-SELECT day, 2, 'freshness', CASE WHEN max_ts_lag_seconds > 86400 THEN 'fail' WHEN max_ts_lag_seconds > 43200 THEN 'warn'
-       ELSE 'pass' END, max_ts_lag_seconds FROM days
-UNION ALL
-SELECT day, CASE metric WHEN 'disengagement_rate' THEN 3 WHEN 'null_rate_event_id' THEN 4
-                        WHEN 'null_rate_vehicle_id' THEN 5 WHEN 'null_rate_ts' THEN 6 ELSE 7 END,
-       'drift_' || metric, {_DRIFT_STATUS_SQL}, value FROM dr
-UNION ALL
-SELECT days.day, 8, 'vehicle_dropout',
-       CASE WHEN coalesce(previous_vehicles, 0) = 0 THEN 'pass'
-            WHEN missing_vehicles / previous_vehicles >= 0.10 THEN 'fail'
-            WHEN missing_vehicles > 0 THEN 'warn' ELSE 'pass' END,
-       CASE WHEN coalesce(previous_vehicles, 0) > 0 THEN missing_vehicles ELSE distinct_vehicle_count END
-FROM days LEFT JOIN dropout USING (day)
-"""

@@ -79,42 +79,3 @@ def inject_volume_drop(events: DataFrame, keep_share: Fraction = VOLUME_KEEP_SHA
     # ceil(c * a / b) in exact integer arithmetic.
     keep = F.floor((F.col("_size") * share.numerator + (share.denominator - 1)) / F.lit(share.denominator))
     return numbered.where(F.col("_pos") <= keep).select(*events.columns)
-
-
-# Reference SQL (DuckDB, over a view ``telemetry_bronze``) for the faults with seed 7.
-_UNIFORM_SQL = "(CAST(('0x' || substr(md5('7:' || CAST(event_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0)"
-
-INJECT_NULL_FIELD_SQL = f"""
-SELECT event_id, vehicle_id, ts, CASE WHEN {_UNIFORM_SQL} >= 0.05 THEN speed_mph END AS speed_mph,
-       accel, lat, lon, autopilot_engaged, disengagement, hard_brake, weather, date
-FROM telemetry_bronze
-"""
-
-INJECT_SPIKE_DISENGAGEMENTS_SQL = f"""
-SELECT event_id, vehicle_id, ts, speed_mph, accel, lat, lon, autopilot_engaged,
-       CASE WHEN autopilot_engaged AND {_UNIFORM_SQL} < 50 * (1.0 / 3000)
-                 * CASE WHEN weather IS DISTINCT FROM 'clear' THEN 4 ELSE 1 END
-                 * CASE WHEN hard_brake THEN 5 ELSE 1 END
-            THEN TRUE ELSE disengagement END AS disengagement,
-       hard_brake, weather, date
-FROM telemetry_bronze
-"""
-
-INJECT_DROP_VEHICLES_SQL = """
-WITH v AS (SELECT vehicle_id, row_number() OVER (ORDER BY vehicle_id) AS k, count(*) OVER () AS n
-           FROM (SELECT DISTINCT vehicle_id FROM telemetry_bronze WHERE vehicle_id IS NOT NULL))
-SELECT b.* FROM telemetry_bronze b JOIN v USING (vehicle_id)
-WHERE v.k <= greatest(1, v.n - CAST(floor(0.2 * v.n) AS BIGINT))
-"""
-
-INJECT_VOLUME_DROP_SQL = """
-SELECT event_id, vehicle_id, ts, speed_mph, accel, lat, lon, autopilot_engaged, disengagement, hard_brake, weather, date
-FROM (SELECT *,
-             row_number() OVER (PARTITION BY vehicle_id ORDER BY ts ASC NULLS LAST, event_id ASC NULLS LAST,
-               speed_mph ASC NULLS LAST, accel ASC NULLS LAST, lat ASC NULLS LAST, lon ASC NULLS LAST,
-               autopilot_engaged ASC NULLS LAST, disengagement ASC NULLS LAST, hard_brake ASC NULLS LAST,
-               weather ASC NULLS LAST, date ASC NULLS LAST) AS pos,
-             count(*) OVER (PARTITION BY vehicle_id) AS c
-      FROM telemetry_bronze)
-WHERE pos <= (3 * c + 9) // 10
-"""

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.expressions import count_true
-from fleetlake.operators.clean import SILVER_EVENTS_SQL
-from fleetlake.operators.star import FACT_DRIVE_EVENTS_SQL
 from fleetlake.schema import EVENT_FIELDS, READING_BOUNDS, REQUIRED_FIELDS
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
@@ -27,19 +25,14 @@ FACT_KEYS = [
 
 
 def schema_problems(schema: T.StructType) -> list[str]:
-    """Fields that are missing or have another type than the fixed schema.
+    """Names of the fields that are missing or have another type than the fixed schema.
 
     Extra columns, order and nullability are ignored.  ``ts`` must be a
     time-zone-aware timestamp, so ``TIMESTAMP_NTZ`` is a problem.
     """
-    actual = {f.name: f.dataType for f in schema.fields}
-    problems = []
-    for name, dtype in EVENT_FIELDS:
-        if name not in actual:
-            problems.append(f"missing {name}")
-        elif actual[name] != dtype:
-            problems.append(f"{name} is {actual[name].simpleString()}, expected {dtype.simpleString()}")
-    return problems
+    wanted = set(EVENT_FIELDS)
+    found = {(field.name, field.dataType) for field in schema}
+    return sorted(name for name, _ in wanted - found)
 
 
 def _status(failing: Column) -> Column:
@@ -172,52 +165,3 @@ def row_parity_check(silver: DataFrame, fact: DataFrame) -> DataFrame:
         "fact_rows",
         F.when(F.col("silver_rows") != F.col("fact_rows"), F.lit(WARN)).otherwise(F.lit(PASS)).alias("status"),
     )
-
-
-# Reference SQL (DuckDB, over a view ``telemetry_bronze``) for the gates.
-NULL_CHECK_SQL = f"""
-SELECT 'null' AS "check", 1 AS tier, *,
-       CASE WHEN greatest(null_event_id, null_vehicle_id, null_ts, null_speed_mph) > 0 THEN 'fail' ELSE 'pass' END AS status
-FROM (SELECT CAST(count(*) FILTER (WHERE event_id IS NULL) AS BIGINT) AS null_event_id,
-             CAST(count(*) FILTER (WHERE vehicle_id IS NULL) AS BIGINT) AS null_vehicle_id,
-             CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS null_ts,
-             CAST(count(*) FILTER (WHERE speed_mph IS NULL) AS BIGINT) AS null_speed_mph
-      FROM ({SILVER_EVENTS_SQL}))
-"""
-
-RANGE_CHECK_SQL = f"""
-SELECT 'range' AS "check", 1 AS tier, *,
-       CASE WHEN greatest(bad_speed_mph, bad_accel, bad_lat, bad_lon) > 0 THEN 'fail' ELSE 'pass' END AS status
-FROM (SELECT CAST(count(*) FILTER (WHERE speed_mph < 0 OR speed_mph > 120) AS BIGINT) AS bad_speed_mph,
-             CAST(count(*) FILTER (WHERE accel < -10 OR accel > 10) AS BIGINT) AS bad_accel,
-             CAST(count(*) FILTER (WHERE lat < 37.70 OR lat > 37.83) AS BIGINT) AS bad_lat,
-             CAST(count(*) FILTER (WHERE lon < -122.52 OR lon > -122.36) AS BIGINT) AS bad_lon
-      FROM ({SILVER_EVENTS_SQL}))
-"""
-
-UNIQUENESS_CHECK_SQL = f"""
-SELECT 'uniqueness' AS "check", 1 AS tier, duplicate_count,
-       CASE WHEN duplicate_count > 0 THEN 'fail' ELSE 'pass' END AS status
-FROM (SELECT CAST(count(*) - count(DISTINCT event_id) AS BIGINT) AS duplicate_count FROM ({SILVER_EVENTS_SQL}))
-"""
-
-TIER1_CHECKS_SQL = f"""
-WITH n AS ({NULL_CHECK_SQL}), r AS ({RANGE_CHECK_SQL}), u AS ({UNIQUENESS_CHECK_SQL})
-SELECT 1 AS ordinal, 'schema' AS "check", 1 AS tier, 'pass' AS status, CAST(0 AS BIGINT) AS violations
-UNION ALL SELECT 2, 'null', 1, status, null_event_id + null_vehicle_id + null_ts + null_speed_mph FROM n
-UNION ALL SELECT 3, 'range', 1, status, bad_speed_mph + bad_accel + bad_lat + bad_lon FROM r
-UNION ALL SELECT 4, 'uniqueness', 1, status, duplicate_count FROM u
-"""
-
-REFERENTIAL_INTEGRITY_CHECK_SQL = """
-SELECT 'referential_integrity' AS "check", 1 AS tier, CAST(0 AS BIGINT) AS orphan_vehicle,
-       CAST(0 AS BIGINT) AS orphan_time, CAST(0 AS BIGINT) AS orphan_weather, CAST(0 AS BIGINT) AS orphan_location,
-       'pass' AS status
-"""
-
-ROW_PARITY_CHECK_SQL = f"""
-SELECT 'row_parity' AS "check", silver_rows, fact_rows,
-       CASE WHEN silver_rows <> fact_rows THEN 'warn' ELSE 'pass' END AS status
-FROM (SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({SILVER_EVENTS_SQL})) AS silver_rows,
-             (SELECT CAST(count(*) AS BIGINT) FROM ({FACT_DRIVE_EVENTS_SQL})) AS fact_rows)
-"""

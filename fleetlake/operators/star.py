@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.expressions import epoch_seconds, null_safe_key, null_safe_key_names, utc_date, utc_hour_of_day
 from fleetlake.functions.ranking import DEFAULT_SLICE_ROWS, add_time_slices, global_row_number, row_number_within_sets
-from fleetlake.operators.clean import SILVER_EVENTS_SQL
 
 # Vehicle model by the remainder of the id's number divided by 4.
 VEHICLE_MODELS = {0: "Model S", 1: "Model 3", 2: "Model X"}
@@ -123,6 +122,13 @@ def miles_segment(silver: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> Da
     return with_prev.withColumn("miles_segment", miles).drop(*keys, "_slice", "_slice_prev_ts", "_prev_ts")
 
 
+def keyed_events(silver: DataFrame) -> DataFrame:
+    """Events with their mileage that have a vehicle, time, weather and position,
+    which are those of the fact. Mileage is computed over all events first."""
+    keys = ["vehicle_id", "ts", "weather", "lat_bucket", "lon_bucket"]
+    return silver.transform(miles_segment).dropna(subset=keys)
+
+
 def fact_drive_events(
     silver: DataFrame,
     weather: DataFrame,
@@ -137,13 +143,7 @@ def fact_drive_events(
     are plain equi-joins: adaptive execution broadcasts each dimension whose
     measured size is small, and splits skewed keys otherwise.
     """
-    events = silver.transform(miles_segment).where(
-        F.col("vehicle_id").isNotNull()
-        & F.col("ts").isNotNull()
-        & F.col("weather").isNotNull()
-        & F.col("lat_bucket").isNotNull()
-        & F.col("lon_bucket").isNotNull()
-    )
+    events = keyed_events(silver)
     current = vehicle.where("is_current").select("vehicle_id", "vehicle_key")
     joined = (
         events.join(current, "vehicle_id")
@@ -221,53 +221,3 @@ def build_star(silver: DataFrame) -> dict[str, DataFrame]:
     dims = all_dimensions(silver)
     fact = fact_drive_events(silver, dims["dim_weather"], dims["dim_time"], dims["dim_location"], dims["dim_vehicle"])
     return {**dims, "fact_drive_events": fact}
-
-
-# Reference SQL (DuckDB, over a view ``telemetry_bronze``) for the star schema.
-
-DIM_WEATHER_SQL = f"""
-SELECT row_number() OVER (ORDER BY condition ASC NULLS LAST) AS weather_key, condition
-FROM (SELECT DISTINCT weather AS condition FROM ({SILVER_EVENTS_SQL}))
-"""
-
-DIM_TIME_SQL = f"""
-SELECT row_number() OVER (ORDER BY hour_ts ASC NULLS LAST) AS time_key, hour_ts,
-       CAST(hour(hour_ts) AS BIGINT) AS hour, CAST(hour_ts AS DATE) AS day,
-       CASE WHEN hour(hour_ts) BETWEEN 0 AND 5 THEN 'night'
-            WHEN hour(hour_ts) BETWEEN 6 AND 11 THEN 'morning'
-            WHEN hour(hour_ts) BETWEEN 12 AND 17 THEN 'afternoon'
-            ELSE 'evening' END AS time_of_day
-FROM (SELECT DISTINCT ts_hour AS hour_ts FROM ({SILVER_EVENTS_SQL}))
-"""
-
-DIM_LOCATION_SQL = f"""
-SELECT row_number() OVER (ORDER BY lat_bucket ASC NULLS LAST, lon_bucket ASC NULLS LAST) AS location_key,
-       lat_bucket, lon_bucket
-FROM (SELECT DISTINCT lat_bucket, lon_bucket FROM ({SILVER_EVENTS_SQL}))
-"""
-
-DIM_VEHICLE_SQL = f"""
-SELECT row_number() OVER (ORDER BY vehicle_id ASC NULLS LAST) AS vehicle_key, vehicle_id,
-       CASE try_cast(trim(substr(vehicle_id, 4)) AS BIGINT) % 4
-            WHEN 0 THEN 'Model S' WHEN 1 THEN 'Model 3' WHEN 2 THEN 'Model X' ELSE 'Model Y' END AS model,
-       valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to, TRUE AS is_current
-FROM (SELECT vehicle_id, min(ts) AS valid_from FROM ({SILVER_EVENTS_SQL}) GROUP BY vehicle_id)
-"""
-
-SILVER_WITH_MILES_SQL = f"""
-SELECT *, coalesce(speed_mph * (epoch(ts) - epoch(prev_ts)) / 3600.0, 0.0) AS miles_segment
-FROM (SELECT *, lag(ts) OVER (PARTITION BY vehicle_id ORDER BY ts ASC NULLS LAST, event_id ASC NULLS LAST) AS prev_ts
-      FROM ({SILVER_EVENTS_SQL}))
-"""
-
-MILES_SEGMENT_SQL = f"SELECT event_id, miles_segment FROM ({SILVER_WITH_MILES_SQL})"
-
-FACT_DRIVE_EVENTS_SQL = f"""
-SELECT s.event_id, s.ts, v.vehicle_key, t.time_key, w.weather_key, l.location_key,
-       s.speed_mph, s.accel, s.autopilot_engaged, s.disengagement, s.hard_brake, s.miles_segment
-FROM ({SILVER_WITH_MILES_SQL}) s
-JOIN ({DIM_VEHICLE_SQL}) v ON v.vehicle_id = s.vehicle_id AND v.is_current
-JOIN ({DIM_TIME_SQL}) t ON t.hour_ts = s.ts_hour
-JOIN ({DIM_WEATHER_SQL}) w ON w.condition = s.weather
-JOIN ({DIM_LOCATION_SQL}) l ON l.lat_bucket = s.lat_bucket AND l.lon_bucket = s.lon_bucket
-"""

@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, gates, metrics, scenarios, serving, star
-from fleetlake.operators import clean as clean_sql
 from fleetlake.operators.clean import silver_events
-from fleetlake.sources import bronze as bronze_io
 from fleetlake.sources import report as report_io
 from fleetlake.sources import state
-from fleetlake.sources.tables import read_table, table_path, write_table
+from fleetlake.sources.tables import read_table, table_exists, table_path, write_table, write_together
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +28,6 @@ GOLD_TABLES = DIMENSIONS + ["fact_drive_events"]
 SCENARIO_TABLES = ["disengagement_clusters", "hard_brakes_bad_weather", "highspeed_autopilot_poor_weather"]
 ANALYTICS_TABLES = ["metric_safety"] + SCENARIO_TABLES
 
-# A dimension whose written row count is at most this is broadcast to the
-# fact joins; larger ones are left to adaptive execution (sort-merge join
-# with skew splitting, or a runtime broadcast if it turns out small).
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -75,13 +68,8 @@ def build_gold(silver: DataFrame, layout: Layout) -> DataFrame:
     dimensions; return ``(table_name, row_count)`` rows."""
     spark = silver.sparkSession
     built = star.all_dimensions(silver)
-    rows = []
-    for name in DIMENSIONS:
-        rows.append((name, write_table(built[name], layout.path(name))))
-    dims = {name: read_table(spark, layout.path(name)) for name in DIMENSIONS}
-    small = {name for name, n in rows if n <= BROADCAST_MAX_ROWS}
-    hinted = {name: (F.broadcast(df) if name in small else df) for name, df in dims.items()}
-    fact = star.fact_drive_events(silver, hinted["dim_weather"], hinted["dim_time"], hinted["dim_location"], hinted["dim_vehicle"])
+    rows = write_together({name: built[name] for name in DIMENSIONS}, layout.root)
+    fact = star.fact_drive_events(silver, *(read_table(spark, layout.path(name)) for name in DIMENSIONS))
     rows.append(("fact_drive_events", write_table(fact, layout.path("fact_drive_events"))))
     return _counts(spark, rows)
 
@@ -115,24 +103,18 @@ def analytics_tables(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def publish_analytics(spark: SparkSession, layout: Layout) -> DataFrame:
     """Write the metric and the scenario tables from stored gold."""
     tables = analytics_tables(load_gold(spark, layout))
-    return _counts(spark, [(name, write_table(df, layout.path(name))) for name, df in tables.items()])
+    return _counts(spark, write_together(tables, layout.root))
 
 
 def dashboard_read(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     """Everything the dashboard shows, after checking that the metric and fact
     tables exist: headline cards, map points, hexagons, centre and trend."""
     for name in ["metric_safety", "fact_drive_events"]:
-        try:
-            read_table(spark, layout.path(name)).schema
-        except Exception as exc:
-            raise FileNotFoundError(f"{name} has not been published under {layout.root}") from exc
+        if not table_exists(spark, layout.path(name)):
+            raise FileNotFoundError(f"{name} has not been published under {layout.root}")
     metric = read_table(spark, layout.path("metric_safety"))
-    present = []
-    for name in SCENARIO_TABLES:
-        try:
-            present.append(read_table(spark, layout.path(name)))
-        except Exception:
-            continue
+    # Only a list that was never published is left out; one that cannot be read fails.
+    present = [read_table(spark, path) for path in map(layout.path, SCENARIO_TABLES) if table_exists(spark, path)]
     points = serving.scenario_points(*present)
     fact = read_table(spark, layout.path("fact_drive_events"), ["ts", "autopilot_engaged", "disengagement", "miles_segment"])
     out = {"kpi_cards": serving.kpi_cards(metric), "hourly_trend": serving.hourly_trend(fact)}
@@ -226,66 +208,3 @@ def gated_run(
                 _record_run(silver, summary, layout, as_of)
     report_io.write_report(report_io.quality_report(summary, checks), layout.report)
     return checks.select("ordinal", "check", "tier", "status").orderBy("ordinal")
-
-
-# Reference SQL (DuckDB, over views ``telemetry_bronze``, ``run_history`` and
-# ``run_vehicles``) for the stored-layer flows, with the default parameters.
-def _count_rows_sql(tables: dict[str, str]) -> str:
-    parts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in tables.items()]
-    return "\nUNION ALL\n".join(parts)
-
-
-BUILD_GOLD_SQL = _count_rows_sql(
-    {
-        "dim_weather": star.DIM_WEATHER_SQL,
-        "dim_time": star.DIM_TIME_SQL,
-        "dim_location": star.DIM_LOCATION_SQL,
-        "dim_vehicle": star.DIM_VEHICLE_SQL,
-        "fact_drive_events": star.FACT_DRIVE_EVENTS_SQL,
-    }
-)
-
-TRANSFORM_REBUILD_SQL = _count_rows_sql({"silver_events": clean_sql.SILVER_EVENTS_SQL}) + "\nUNION ALL\n" + BUILD_GOLD_SQL
-
-PUBLISH_ANALYTICS_SQL = _count_rows_sql(
-    {
-        "metric_safety": metrics.METRIC_SAFETY_SQL,
-        "disengagement_clusters": scenarios.DISENGAGEMENT_CLUSTERS_SQL,
-        "hard_brakes_bad_weather": scenarios.HARD_BRAKES_BAD_WEATHER_SQL,
-        "highspeed_autopilot_poor_weather": scenarios.HIGHSPEED_AUTOPILOT_POOR_WEATHER_SQL,
-    }
-)
-
-APPEND_RUN_HISTORY_SQL = f"SELECT * FROM run_history UNION ALL ({anomaly.RUN_SUMMARY_SQL})"
-
-SAVE_VEHICLE_SNAPSHOT_SQL = f"""
-SELECT run_ts, vehicle_id FROM run_vehicles
-UNION ALL
-SELECT {anomaly._AS_OF_SQL} AS run_ts, vehicle_id FROM ({anomaly.CURRENT_VEHICLES_SQL})
-"""
-
-_TIER1_STATUS_SQL = f'SELECT ordinal, "check", tier, status FROM ({gates.TIER1_CHECKS_SQL})'
-_INTEGRITY_STATUS_SQL = f'SELECT 5 AS ordinal, "check", tier, status FROM ({gates.REFERENTIAL_INTEGRITY_CHECK_SQL})'
-_TIER2_STATUS_SQL = f'SELECT ordinal + 5 AS ordinal, "check", tier, status FROM ({anomaly.TIER2_CHECKS_SQL})'
-
-QUALITY_AUDIT_SQL = f"""
-SELECT * FROM ({_TIER1_STATUS_SQL}) UNION ALL SELECT * FROM ({_INTEGRITY_STATUS_SQL})
-UNION ALL SELECT * FROM ({_TIER2_STATUS_SQL})
-"""
-
-GATED_RUN_SQL = f"""
-WITH t1 AS ({_TIER1_STATUS_SQL}), ri AS ({_INTEGRITY_STATUS_SQL}), t2 AS ({_TIER2_STATUS_SQL})
-SELECT * FROM t1
-UNION ALL SELECT * FROM ri WHERE NOT EXISTS (SELECT 1 FROM t1 WHERE status = 'fail')
-UNION ALL SELECT * FROM t2 WHERE NOT EXISTS (SELECT 1 FROM t1 WHERE status = 'fail')
-                             AND NOT EXISTS (SELECT 1 FROM ri WHERE status = 'fail')
-"""
-
-OVERALL_STATUS_SQL = f"""
-SELECT CASE WHEN fail_count > 0 THEN 'fail' WHEN warn_count > 0 THEN 'warn' ELSE 'pass' END AS overall_status,
-       fail_count, warn_count, pass_count
-FROM (SELECT CAST(count(*) FILTER (WHERE status = 'fail') AS BIGINT) AS fail_count,
-             CAST(count(*) FILTER (WHERE status = 'warn') AS BIGINT) AS warn_count,
-             CAST(count(*) FILTER (WHERE status = 'pass') AS BIGINT) AS pass_count
-      FROM ({QUALITY_AUDIT_SQL}))
-"""

@@ -11,12 +11,14 @@ into the job's folder and then appended to there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star
 from fleetlake.plans import flows
-from fleetlake.session import job_workspace
+from fleetlake.session import job_workspace, stage_table
 from fleetlake.sources import bronze as bronze_io
 from fleetlake.sources import state
 from fleetlake.sources.tables import read_table, write_table
@@ -43,7 +45,8 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.build_star(silver(spark, data_dir))
+    # Dimensions, mileage and fact all read silver, which is cleaned only once.
+    return star.build_star(stage_table(silver(spark, data_dir), "silver"))
 
 
 def metric_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,25 +239,19 @@ def hotspot_centroid_job(spark, data_dir):
 
 
 def hourly_trend_job(spark, data_dir):
-    return serving.hourly_trend(gold(spark, data_dir)["fact_drive_events"])
+    return serving.hourly_trend(star.keyed_events(silver(spark, data_dir)))
 
 
 def dashboard_read_job(spark, data_dir):
-    """Publish, then load the dashboard datasets; returns the headline cards
-    with the number of map points and trend rows alongside."""
+    """Publish, then load what the dashboard shows: the headline cards, the map
+    points and the hourly trend, told apart by ``section``."""
     layout = _layout(spark, "dashboard_read")
     flows.build_gold(flows.build_silver(telemetry(spark, data_dir), layout), layout)
     flows.publish_analytics(spark, layout)
     views = flows.dashboard_read(spark, layout)
-    sizes = (
-        views["scenario_points"].select(F.lit(1).alias("p"), F.lit(0).alias("t"))
-        .unionByName(views["hourly_trend"].select(F.lit(0).alias("p"), F.lit(1).alias("t")))
-        .agg(F.sum("p").cast("bigint").alias("map_points"), F.sum("t").cast("bigint").alias("trend_rows"))
-        .first()
-    )
-    return views["kpi_cards"].withColumns(
-        {"map_points": F.lit(sizes["map_points"]).cast("bigint"), "trend_rows": F.lit(sizes["trend_rows"]).cast("bigint")}
-    )
+    shown = ["kpi_cards", "scenario_points", "hourly_trend"]
+    sections = [views[name].withColumn("section", F.lit(name)) for name in shown if name in views]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
 
 
 # ---------------------------------------------------------------- tier 1 gates

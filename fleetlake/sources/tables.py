@@ -8,6 +8,7 @@ so Spark never overwrites a path it is still reading.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,22 @@ def write_table(df: DataFrame, path: str, replaces_input: bool = False) -> int:
     return int(obs.get["rows"])
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``. Storage errors are raised."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def write_together(tables: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
+    """Write tables that do not depend on each other at the same time, so that the
+    cluster stays busy; return ``(table_name, row_count)`` in the given order."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        counts = pool.map(lambda item: write_table(item[1], table_path(root, item[0])), tables.items())
+        return list(zip(tables, counts))
+
+
 def write_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each table under ``root`` in the given order; return
-    ``(table_name, row_count)`` rows."""
+    """Write each table under ``root``; return ``(table_name, row_count)`` rows."""
     spark = next(iter(tables.values())).sparkSession
-    counts = [(name, write_table(df, table_path(root, name))) for name, df in tables.items()]
+    counts = write_together(tables, root)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

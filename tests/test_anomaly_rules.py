@@ -57,13 +57,12 @@ def test_zscore(spark):
 @pytest.mark.parametrize(
     "prior,current,expected",
     [
-        ([20000] * 2, 6000, "pass"),
-        ([20000] * 5, 6000, "fail"),
-        ([20000] * 5, 20000, "pass"),
-        ([20000] * 5, 17000, "pass"),
-        ([20000] * 5, 14000, "warn"),
-        ([19999, 20000, 20001], 19997, "fail"),
-        ([20000] * 5, 40000, "pass"),
+        ([800, 800], 100, "pass"),
+        ([800] * 7, 500, "fail"),
+        ([800] * 7, 640, "warn"),
+        ([800] * 7, 700, "pass"),
+        ([800] * 7, 1100, "pass"),
+        ([900, 1000, 1100], 780, "fail"),
     ],
 )
 def test_volume_drop(spark, prior, current, expected):
@@ -71,30 +70,31 @@ def test_volume_drop(spark, prior, current, expected):
 
 
 def test_volume_short_history_has_no_scores(spark):
-    row = last_volume(spark, [20000, 20000], 6000)
+    row = last_volume(spark, [310, 290], 12)
     assert row.prior_runs == 2 and row.drop_frac is None and row.z is None
 
 
 @pytest.mark.parametrize(
-    "lag,expected", [(60.0, "pass"), (43200.0, "pass"), (43201.0, "warn"), (86400.0, "warn"), (86401.0, "fail")]
+    "lag,expected", [(0.0, "pass"), (43200.0, "pass"), (50000.0, "warn"), (86400.0, "warn"), (90000.0, "fail")]
 )
 def test_freshness(spark, lag, expected):
     assert anomaly.freshness(history(spark, lags=[lag])).first().status == expected
 
 
-H = [0.0005, 0.0004, 0.0006, 0.0005, 0.0007]
+STEADY = [0.010, 0.012, 0.011, 0.013, 0.009]
 
 
 @pytest.mark.parametrize(
     "prior,current,expected",
     [
-        (H, 0.0006, "pass"),
-        (H, 0.03, "fail"),
-        ([0.0] * 4, 0.05, "fail"),
-        ([0.25] * 4, 0.0, "warn"),
-        ([0.25] * 4, 0.5, "warn"),
-        ([0.25] * 4, 0.125, "pass"),
-        ([0.25] * 2, 5.0, "pass"),
+        (STEADY, 0.012, "pass"),
+        (STEADY, 0.05, "fail"),
+        ([0.0] * 3, 0.2, "fail"),
+        ([0.4] * 5, 0.9, "fail"),
+        ([0.4] * 5, 0.7, "warn"),
+        ([0.4] * 5, 0.0, "warn"),
+        ([0.4] * 5, 0.5, "pass"),
+        ([0.4], 3.0, "pass"),
     ],
 )
 def test_drift(spark, prior, current, expected):
@@ -102,7 +102,7 @@ def test_drift(spark, prior, current, expected):
 
 
 def test_drift_from_zero_baseline_is_infinite(spark):
-    assert last_drift(spark, [0.0] * 4, 0.05).rel == float("inf")
+    assert last_drift(spark, [0.0] * 3, 0.2).rel == float("inf")
 
 
 def fleet(spark, n):
@@ -111,7 +111,7 @@ def fleet(spark, n):
 
 @pytest.mark.parametrize(
     "current,previous,expected,missing",
-    [(40, 50, "fail", 10), (50, 50, "pass", 0), (45, 50, "fail", 5), (49, 50, "warn", 1), (1, 0, "pass", 0)],
+    [(17, 20, "fail", 3), (20, 20, "pass", 0), (18, 20, "fail", 2), (19, 20, "warn", 1), (5, 0, "pass", 0)],
 )
 def test_vehicle_dropout(spark, current, previous, expected, missing):
     row = anomaly.vehicle_dropout(fleet(spark, current), fleet(spark, previous)).first()
@@ -120,14 +120,14 @@ def test_vehicle_dropout(spark, current, previous, expected, missing):
 
 
 def test_trailing_baseline_quantiles(spark):
-    rows = anomaly.trailing_baseline(history(spark, rates=H + [0.001])).where(
+    rows = anomaly.trailing_baseline(history(spark, rates=STEADY + [0.001])).where(
         F.col("metric") == "disengagement_rate"
     ).collect()
     last = rows[-1]
     assert last.prior_runs == 5
-    assert last.mean == pytest.approx(0.00054)
-    assert last.q1 == pytest.approx(0.0005)
-    assert last.q3 == pytest.approx(0.0006)
+    assert last.mean == pytest.approx(0.011)
+    assert last.q1 == pytest.approx(0.010)
+    assert last.q3 == pytest.approx(0.012)
     assert rows[0].prior_runs == 0 and rows[0].mean is None
 
 

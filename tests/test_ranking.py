@@ -51,3 +51,9 @@ def test_group_positions(spark, values):
     joined = numbered.join(exact.select("b", "ex", "n"), "b")
     bad = joined.where((F.col("pos") != F.col("ex")) | (F.col("size") != F.col("n"))).count()
     assert bad == 0 and joined.count() == 20000
+
+
+def test_numbering_over_thousands_of_partitions(spark):
+    rows = spark.range(2100).select(F.xxhash64("id").alias("key"))
+    numbered = global_row_number(rows, [F.col("key")], "place", num_partitions=2100).orderBy("key").collect()
+    assert [r.place for r in numbered] == list(range(1, 2101))

@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly
 from fleetlake.schema import BRONZE_SCHEMA, RUN_HISTORY_SCHEMA
