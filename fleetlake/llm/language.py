@@ -99,7 +99,9 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
     language, drawn at random. Rows without either are ignored."""
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
     # Few more rows than needed are drawn first, so that no large language is sorted.
-    drawn = rows.withColumn("draw", F.rand(1)).join(rows.groupBy("lang").count(), "lang").where(F.col("draw") * F.col("count") < 1.2 * sample_rows + 50)
+    # The counts have one row per language, fewer than the filters' entries.
+    sizes = F.broadcast(rows.groupBy("lang").count())
+    drawn = rows.withColumn("draw", F.rand(1)).join(sizes, "lang").where(F.col("draw") * F.col("count") < 1.2 * sample_rows + 50)
     order = Window.partitionBy("lang").orderBy("draw")
     sample = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows).select("lang", "text")
     counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
