@@ -31,6 +31,8 @@ SATURATION = 1.5
 LENGTH_EFFECT = 0.75
 
 CACHED_WORDS = 1_000_000
+# New words that are tokenized as one text.
+JOINED_WORDS = 300
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,7 +41,8 @@ class WordTokenizer:
     """Token ids of texts, with the ids of recent words kept.
 
     Only for tokenizers that treat white space as a border and drop it: then the
-    ids of a text are those of its words in a row.
+    ids of a text are those of its words in a row. New words are tokenized many at
+    a time, as one text, since each call costs more than a word.
     """
 
     def __init__(self, path: str):
@@ -48,18 +51,47 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [_WORD.findall(text or "") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({word for own in split for word in own} - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word for own in split for word in own} - self.known.keys()
+        letters = [word for word in new if word.isalpha()]
+        others = list(new.difference(letters))
+        for i in range(0, len(letters), JOINED_WORDS):
+            self._learn_letters(letters[i : i + JOINED_WORDS])
+        for i in range(0, len(others), JOINED_WORDS):
+            self._learn(others[i : i + JOINED_WORDS])
         ids = self.known.__getitem__
         end = np.array([END_ID], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(ids, own), end]), "<u4") for own in split]
 
+    def _learn_letters(self, new: list[str]) -> None:
+        """Words of letters alone mostly have a single token that ends a word. If there
+        are as many such tokens as words, each word ends at its own."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(new):
+            self._keep(new, ids, np.append(0, ends))
+        else:
+            self._learn(new)
+
+    def _learn(self, new: list[str]) -> None:
+        """Tell words apart by the places of their tokens in the joined text."""
+        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+        places = np.array([start for start, _ in found.offsets], np.int64)
+        words_at = np.cumsum([0, *(len(word) + 1 for word in new)])
+        self._keep(new, np.array(found.ids, "<u4"), np.searchsorted(places, words_at))
+
+    def _keep(self, new: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
+        raw, at = ids.tobytes(), (bounds * ids.itemsize).tolist()
+        self.known.update((word, raw[a:b]) for word, a, b in zip(new, at[:-1], at[1:]))
+
 
 @functools.cache
 def _tokenizer(path: str) -> WordTokenizer:
