@@ -88,7 +88,13 @@ def dim_vehicle(silver: DataFrame) -> DataFrame:
 
 
 def miles_segment(silver: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """Add ``miles_segment``: speed times hours since the vehicle's previous event.
+    """Add ``miles_segment``: speed times hours since the vehicle's previous event."""
+    return with_previous_event(silver, slice_rows).drop("_slice", "_prev_ts")
+
+
+def with_previous_event(silver: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Add ``miles_segment``, the ``_prev_ts`` of the vehicle's previous event and
+    the time ``_slice`` of the vehicle that an event lies in.
 
     Within a vehicle (NULL ids form one group) rows are ordered by ``ts`` then
     ``event_id``, NULL ``ts`` last.  The value is 0 when the product is NULL
@@ -119,7 +125,7 @@ def miles_segment(silver: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> Da
     )
     seconds = epoch_seconds("ts") - epoch_seconds("_prev_ts")
     miles = F.coalesce(F.col("speed_mph") * seconds / F.lit(3600.0), F.lit(0.0))
-    return with_prev.withColumn("miles_segment", miles).drop(*keys, "_slice", "_slice_prev_ts", "_prev_ts")
+    return with_prev.withColumn("miles_segment", miles).drop(*keys, "_slice_prev_ts")
 
 
 def keyed_events(silver: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star
+from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star, vehicles
 from fleetlake.plans import flows
 from fleetlake.session import job_workspace, stage_table
 from fleetlake.sources import bronze as bronze_io
@@ -234,6 +234,13 @@ def hotspot_hexbin_job(spark, data_dir):
     return serving.hotspot_hexbin(_points(spark, data_dir))
 
 
+def hotspot_hexbin_weighted_job(spark, data_dir):
+    tables = analytics(spark, data_dir)
+    return serving.hotspot_hexbin_weighted(
+        tables["disengagement_clusters"], tables["hard_brakes_bad_weather"], tables["highspeed_autopilot_poor_weather"]
+    )
+
+
 def hotspot_centroid_job(spark, data_dir):
     return serving.hotspot_centroid(_points(spark, data_dir))
 
@@ -254,6 +261,27 @@ def dashboard_read_job(spark, data_dir):
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
 
 
+# ---------------------------------------------------------------- vehicles
+
+
+def _fact_events(spark, data_dir):
+    return star.keyed_events(stage_table(silver(spark, data_dir), "silver"))
+
+
+def vehicle_safety_league_job(spark, data_dir):
+    return vehicles.vehicle_safety_league(_fact_events(spark, data_dir))
+
+
+def vehicle_history_job(spark, data_dir):
+    path = _layout(spark, "vehicle_history").path("vehicle_history")
+    write_table(vehicles.vehicle_history(_fact_events(spark, data_dir), raw_table(spark, data_dir, "vehicle_registry")), path)
+    return read_table(spark, path)
+
+
+def trip_summary_job(spark, data_dir):
+    return vehicles.trip_summary(stage_table(silver(spark, data_dir), "silver"))
+
+
 # ---------------------------------------------------------------- tier 1 gates
 
 
