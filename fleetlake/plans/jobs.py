@@ -1,8 +1,8 @@
 """Named jobs: each runs one query over the input tables of a data folder.
 
 Every job takes ``(spark, data_dir)`` where ``data_dir`` holds
-``telemetry_bronze``, ``telemetry_late``, ``run_history`` and
-``run_vehicles`` as Parquet, and returns a DataFrame.  Jobs that must store
+``telemetry_bronze``, ``telemetry_late``, ``run_history``, ``run_vehicles``
+and ``vehicle_registry`` as Parquet, and returns a DataFrame.  Jobs that must store
 tables (landings, layers, run state, reports) write them into a fresh folder
 under the shared checkpoint folder and return what they stored, read back.
 The input tables themselves are never modified: run state is first copied
