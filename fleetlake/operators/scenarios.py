@@ -6,11 +6,15 @@ numbered with the distributed ranking helper.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.ranking import global_row_number, row_number_within_sets
-from fleetlake.schema import EVENT_SCENARIO_COLUMNS
+from fleetlake.functions.expressions import MICROS_PER_HOUR
+from fleetlake.functions.ranking import global_row_number, group_positions, row_number_within_sets
+from fleetlake.schema import EVENT_COLUMNS, EVENT_SCENARIO_COLUMNS
+from fleetlake.session import stage_table
 
 # Weather conditions, exactly as stored, that count as bad for hard brakes.
 BAD_BRAKING_WEATHER = ["rain", "snow"]
@@ -135,3 +139,25 @@ def scenario_daily_counts(fact: DataFrame, weather: DataFrame) -> DataFrame:
             "highspeed_autopilot_poor_weather"
         ),
     )
+
+
+def scenario_context(silver: DataFrame, event_lists: dict[str, DataFrame], steps: int = 5) -> DataFrame:
+    """Readings up to ``steps`` places before and after every event of the named lists.
+
+    Events are numbered once within their vehicle, hour by hour, so that a busy
+    vehicle is spread over many tasks. Neighbours are then found by their number.
+    """
+    order = [F.col("ts").asc(), F.col("event_id").asc_nulls_last()]
+    hour = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR))
+    readings = silver.select(*EVENT_COLUMNS).dropna(subset=["vehicle_id", "ts"])
+    readings = stage_table(group_positions(readings, ["vehicle_id"], hour, order, "place"), "places")
+
+    lists = [events.select(F.lit(name).alias("scenario"), "rank", "event_id") for name, events in event_lists.items()]
+    flagged = reduce(DataFrame.unionByName, lists).alias("f")
+    own = readings.select("event_id", "vehicle_id", "place").alias("o")
+    wanted = flagged.join(own, F.col("f.event_id").eqNullSafe(F.col("o.event_id"))).select(
+        "scenario", "rank", "f.event_id", "vehicle_id", "place", F.explode(F.sequence(F.lit(-steps), F.lit(steps))).alias("step")
+    )
+    wanted = wanted.withColumn("place", F.col("place") + F.col("step"))
+    found = wanted.join(readings.withColumnRenamed("event_id", "context_event_id"), ["vehicle_id", "place"])
+    return found.select("scenario", "rank", "event_id", "step", "context_event_id", *EVENT_COLUMNS[2:])

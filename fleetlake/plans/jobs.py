@@ -204,6 +204,13 @@ def scenario_daily_counts_job(spark, data_dir):
     return scenarios.scenario_daily_counts(g["fact_drive_events"], g["dim_weather"])
 
 
+def scenario_context_job(spark, data_dir):
+    events = stage_table(silver(spark, data_dir), "silver")
+    tables = flows.analytics_tables(star.build_star(events))
+    lists = ["hard_brakes_bad_weather", "highspeed_autopilot_poor_weather"]
+    return scenarios.scenario_context(events, {name: tables[name] for name in lists})
+
+
 def publish_analytics_job(spark, data_dir):
     layout = _layout(spark, "publish_analytics")
     flows.build_gold(flows.build_silver(telemetry(spark, data_dir), layout), layout)
