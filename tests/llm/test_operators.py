@@ -285,6 +285,18 @@ def test_every_token_is_packed_once(docs):
         assert (total := sum(n for _, n in pieces)) <= 256 and total & (total - 1) == 0
 
 
+def test_words_learned_together_have_their_own_tokens():
+    # Made-up words of letters that change their number when normalized, marks,
+    # control characters, other white space and special tokens.
+    chance = random.Random(1)
+    letters = "abZÉİßǅक़ʼn'’std.,%-_09²½ﬁ한ᄀ🙂\u0301\u0085\u2003\x00\x1c|<>"
+    word = lambda: "".join(chance.choices(letters, k=chance.choice([1, 2, 3, 8])))
+    texts = [" ".join(word() for _ in range(chance.choice([0, 1, 5, 700]))) for _ in range(40)] + ["<|endoftext|> a<|startoftext|>b", None]
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text, ids in zip(texts, tokenizer.encode(texts)):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     model = language_model.train_model(empty)
