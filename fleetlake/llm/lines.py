@@ -1,9 +1,9 @@
 """Removal of line blocks that an earlier document already has.
 
-Documents that overlap are found through the hashes of the lines they share:
-every shared line proposes the earliest document that has it, so a line costs one
-pair per document however common it is, and rare lines find the partners that
-common ones miss. Each pair is aligned with a patience diff: lines that occur
+Documents that overlap are found through the hashes of short runs of lines, just
+long enough to be deleted: every shared run proposes the earliest document that
+has it, so a run costs one pair per document however common it is, and each line
+of a shared block is in a run that lies in the block. Each pair is aligned with a patience diff: lines that occur
 once on either side anchor the alignment, in their longest common order, and
 equal neighbours extend it. Aligned blocks are deleted from the later document.
 """
@@ -23,6 +23,7 @@ from fleetlake.llm import words
 from fleetlake.session import Workspace
 
 _WEIGHTS = words.byte_weights(b"\n", lower=False)
+_BASE = 0xD6E8FEB86659FD93
 
 
 def _ordered_anchors(earlier: list[int], later: list[int], a: int, a_end: int, b: int, b_end: int) -> list[tuple[int, int]]:
@@ -76,6 +77,27 @@ def align(earlier: list[int], later: list[int]) -> list[tuple[int, int, int]]:
     return blocks
 
 
+def shortest_runs(lines: np.ndarray, sizes: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of the shortest runs of ``least`` bytes from each line
+    on and up to each line, within the texts that ``rows`` bounds.
+
+    Of a block of ``least`` bytes that two texts share, both have the same runs, and
+    these cover it: the run from its first line on, and those up to each line after.
+    """
+    n = len(lines)
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    text_first, text_stop = (np.repeat(bounds, np.diff(rows)) for bounds in (rows[:-1], rows[1:]))
+    stop = np.searchsorted(total, total[:-1] + max(least, 1))
+    first = np.searchsorted(total, total[1:] - max(least, 1), "right") - 1
+    onward = np.flatnonzero(stop <= text_stop)
+    upto = np.flatnonzero(first >= text_first)
+    upto = upto[stop[first[upto]] != upto + 1]
+    first, stop = np.concatenate([onward, first[upto]]), np.concatenate([stop[onward], upto + 1])
+    powers, inverse = (np.multiply.accumulate(np.full(n, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64) * powers)])
+    return words.mix((prefix[stop] - prefix[first]) * inverse[first]).view(np.int64), first, stop
+
+
 def _line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.text_slices(batches):
         split = words.split_words(part.column("text"), _WEIGHTS)
@@ -85,6 +107,19 @@ def _line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), hashes, sizes], ["doc_id", "digest", "lines", "sizes"])
 
 
+def _run_table(least: int):
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            lines, sizes = (part.column(c).flatten().to_numpy() for c in ("lines", "sizes"))
+            rows = np.concatenate([[0], np.cumsum(part.column("lines").value_lengths().to_numpy())])
+            hashes, first, _ = shortest_runs(lines, sizes, rows, least)
+            text = np.searchsorted(rows, first, "right") - 1
+            columns = [part.column(c).take(pa.array(text)) for c in ("doc_id", "digest")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(hashes)], ["doc_id", "digest", "run"])
+
+    return runs
+
+
 def _blocks(least: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -152,10 +187,10 @@ def delete_repeated_lines(docs: DataFrame, least_bytes: int = 50) -> DataFrame:
     copies = copies.select("doc_id", "digest", F.lit(0).alias("first"), F.size("lines").alias("stop"))
     firsts = roles.where("doc_id = first_id").select("doc_id", "digest", "lines", "sizes")
 
-    held = firsts.select("doc_id", "digest", F.explode(F.array_distinct("lines")).alias("line"))
+    held = firsts.mapInArrow(_run_table(least_bytes), firsts.select("doc_id", "digest", F.lit(0).cast("long").alias("run")).schema)
     holder = F.min(F.struct("doc_id", F.col("digest").alias("earlier_digest")))
-    shared = held.groupBy("line").agg(holder.alias("holder"), F.count("*").alias("times")).where("times > 1").select("line", "holder")
-    pairs = held.join(shared, "line").where("holder.doc_id < doc_id").select("doc_id", "digest", F.col("holder.doc_id").alias("earlier_id"), "holder.earlier_digest").distinct()
+    shared = held.groupBy("run").agg(holder.alias("holder"), F.count("*").alias("times")).where("times > 1").select("run", "holder")
+    pairs = held.join(shared, "run").where("holder.doc_id < doc_id").select("doc_id", "digest", F.col("holder.doc_id").alias("earlier_id"), "holder.earlier_digest").distinct()
     earlier = firsts.select(F.col("doc_id").alias("earlier_id"), F.col("digest").alias("earlier_digest"), F.col("lines").alias("earlier"))
     aligned = pairs.join(earlier, ["earlier_id", "earlier_digest"]).join(firsts, ["doc_id", "digest"]).select("doc_id", "digest", "earlier", "lines", "sizes")
     blocks = aligned.mapInArrow(_blocks(least_bytes), table.select("doc_id", "digest", F.lit(0).alias("first"), F.lit(0).alias("stop")).schema)

@@ -267,6 +267,13 @@ def test_lines_stay_in_the_earliest_document(docs):
     assert found[41].n_deleted == found[41].n_lines > 0 and found[40].n_deleted == 0
 
 
+def test_blocks_are_found_behind_earlier_holders_of_their_lines(spark):
+    one, two, long, tail = "first half of a shared block", "second half of a shared block", "a line that is long enough to be deleted on its own", "its tail"
+    rows = [(1, f"{one}\nother"), (2, f"else\n{two}"), (3, f"{long}\nalone\n{tail}"), (4, f"x\n{one}\n{two}\n{long}\n{tail}"), (5, f"y\n{one}\n{two}\nz\n{long}\n{tail}")]
+    found = {r.doc_id: r.text for r in lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict(rows[:3]), 4: f"x\n{one}\n{two}\n{tail}", 5: "y\nz"}
+
+
 def test_every_token_is_packed_once(docs):
     from tokenizers import Tokenizer
 
