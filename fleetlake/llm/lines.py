@@ -5,7 +5,9 @@ long enough to be deleted: every shared run proposes the earliest document that
 has it, so a run costs one pair per document however common it is, and each line
 of a shared block is in a run that lies in the block. Each pair is aligned with a patience diff: lines that occur
 once on either side anchor the alignment, in their longest common order, and
-equal neighbours extend it. Aligned blocks are deleted from the later document.
+equal neighbours extend it. A diff places each line once and in order; what it
+leaves, because a text repeats or moves it, is looked up by runs. All blocks found
+are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -98,6 +100,20 @@ def shortest_runs(lines: np.ndarray, sizes: np.ndarray, rows: np.ndarray, least:
     return words.mix((prefix[stop] - prefix[first]) * inverse[first]).view(np.int64), first, stop
 
 
+def unaligned_runs(earlier: list[int], later: list[int], sizes: list[int], aligned: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
+    """Runs of ``later``, as (first line, end), that ``earlier`` has too, if the
+    aligned blocks leave any line that both have."""
+    left = set(range(len(later))).difference(*(range(*block) for block in aligned))
+    if not left or {later[j] for j in left}.isdisjoint(earlier):
+        return []
+    # Runs with a line that only the earlier text has match nothing, whatever its size.
+    size_of = dict(zip(later, sizes))
+    known, _, _ = shortest_runs(np.array(earlier), np.array([size_of.get(line, 1) for line in earlier]), np.array([0, len(earlier)]), least)
+    runs, first, stop = shortest_runs(np.array(later), np.array(sizes), np.array([0, len(later)]), least)
+    both = np.isin(runs, known)
+    return list(zip(first[both].tolist(), stop[both].tolist()))
+
+
 def _line_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.text_slices(batches):
         split = words.split_words(part.column("text"), _WEIGHTS)
@@ -125,11 +141,11 @@ def _blocks(least: int):
         for part in batches:
             row, first, stop = [], [], []
             for k, (earlier, later, sizes) in enumerate(zip(*(part.column(c).to_pylist() for c in ("earlier", "lines", "sizes")))):
-                for _, j, n in align(earlier, later):
-                    if sum(sizes[j : j + n]) >= least:
-                        row.append(k)
-                        first.append(j)
-                        stop.append(j + n)
+                found = [(j, j + n) for _, j, n in align(earlier, later) if sum(sizes[j : j + n]) >= least]
+                for j, end in found + unaligned_runs(earlier, later, sizes, found, least):
+                    row.append(k)
+                    first.append(j)
+                    stop.append(end)
             taken = pa.array(row, pa.int64())
             columns = [part.column(c).take(taken) for c in ("doc_id", "digest")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(first, pa.int32()), pa.array(stop, pa.int32())], ["doc_id", "digest", "first", "stop"])
@@ -156,7 +172,7 @@ def _delete(columns: list[str]):
 
 
 def delete_repeated_lines(docs: DataFrame, least_bytes: int = 50) -> DataFrame:
-    """Delete from each document the blocks of lines that align with an earlier one.
+    """Delete from each document the blocks of lines that an earlier one has.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns its columns, ``text`` without
     the deleted lines, ``n_lines`` and ``n_deleted``; empty lines do not count and

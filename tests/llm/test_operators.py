@@ -274,6 +274,13 @@ def test_blocks_are_found_behind_earlier_holders_of_their_lines(spark):
     assert found == {**dict(rows[:3]), 4: f"x\n{one}\n{two}\n{tail}", 5: "y\nz"}
 
 
+def test_repeated_and_moved_passages_are_deleted(spark):
+    p, q = "a passage that one of the texts has more than once, or elsewhere", "another passage,\nin two lines that are long enough together"
+    rows = [(1, f"u\n{p}\nv\n{p}\n{q}\nw"), (2, f"x\n{p}\ny"), (3, f"{q}\nx\n{q}\nz\n{p}\nin two lines")]
+    found = {r.doc_id: r.text for r in lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "x\ny", 3: "x\nz\nin two lines"}
+
+
 def test_every_token_is_packed_once(docs):
     from tokenizers import Tokenizer
 
