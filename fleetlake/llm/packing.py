@@ -1,7 +1,8 @@
 """Packing of documents into training sequences, related ones side by side.
 
-Documents are tokenized and packed in shards, the slices in which they are read.
-Each shard has an inverted index with BM25 weights over its tokens. A window is
+Documents are tokenized and dealt out by a rare token that they have, chosen by a
+weighted MinHash, so that those with many rare tokens in common mostly meet. They
+are packed in shards, the slices in which they are then read. Each shard has an inverted index with BM25 weights over its tokens. A window is
 seeded with an unused document; the index returns the unused documents most like
 it, which fill the window in that order. What does not fit seeds the next window.
 """
@@ -34,6 +35,11 @@ CACHED_WORDS = 1_000_000
 # New words that are tokenized as one text.
 JOINED_WORDS = 300
 
+# Documents with one rare token are dealt out in portions of this share of all.
+PORTION_SHARE = 1 / 64
+# Fewer documents than this do not tell how many have a token.
+LEAST_SAMPLE = 1000
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -99,6 +105,35 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def rare_tokens(documents: list[np.ndarray], salt: int) -> np.ndarray:
+    """A token of each document. Two documents have the same one the more likely, the
+    more of their tokens they share, rare ones above all.
+
+    Tokens are weighed by how often these documents have them. Those that fewer than
+    one in a hundred have come last, since hardly any document would meet another.
+    """
+    tokens = np.concatenate(documents)
+    times = np.bincount(tokens)
+    rarity = np.maximum(np.log(len(documents) / np.maximum(times, 1)), 0) ** 2 * (times > len(documents) / 100)
+    chance = (words.mix(np.arange(len(times), dtype=np.uint64) + np.uint64(salt << 32)) >> np.uint64(11)) + 1.0
+    order = np.argsort(-np.log(chance / 2.0**53) / np.maximum(rarity, 1e-9))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    starts = np.cumsum([0, *map(len, documents[:-1])])
+    return order[np.minimum.reduceat(rank[tokens], starts)]
+
+
+def portions(token: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Divide the documents of frequent tokens by their second token, and those that
+    have both in common, such as copies, by their place."""
+
+    def needed(keys: np.ndarray) -> np.ndarray:
+        _, group, times = np.unique(keys, return_inverse=True, return_counts=True)
+        return 1 + (times[group] / max(len(keys), LEAST_SAMPLE) / PORTION_SHARE).astype(np.int64)
+
+    return (second + np.arange(len(token)) % needed(token << 32 | second)) % needed(token)
+
+
 class LexicalIndex:
     """Inverted index of a shard with a BM25 weight for each token and document."""
 
@@ -170,7 +205,20 @@ class Packer:
         self.window, self.filled, self.sequence = rest, self.filled - size, self.sequence + 1
 
 
-def _pack(tokenizer_path: str, capacity: int, names: pa.DataType):
+def _tokenize(tokenizer_path: str):
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(tokenizer_path)
+        for part in words.text_slices(batches):
+            documents = tokenizer.encode(part.column("text").to_pylist())
+            token, second = rare_tokens(documents, 0), rare_tokens(documents, 1)
+            portion = portions(token, second)
+            ids = pa.array([x.tobytes() for x in documents], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, *map(pa.array, (token, portion, second))], ["doc_id", "ids", "token", "portion", "second"])
+
+    return tokenize
+
+
+def _pack(capacity: int, names: pa.DataType):
     def batch(pieces: list[tuple]) -> pa.RecordBatch:
         name, start, ids, total, sequence, offset = zip(*pieces)
         longs = (pa.array(x, pa.int64()) for x in (start, map(len, ids), total, sequence, offset))
@@ -179,10 +227,10 @@ def _pack(tokenizer_path: str, capacity: int, names: pa.DataType):
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
         packer = Packer(capacity, TaskContext.get().partitionId() * TASK_SEQUENCES)
-        for part in words.text_slices(batches):
-            pieces = list(packer.add_shard(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist())))
+        for part in words.text_slices(batches, "ids"):
+            documents = [np.frombuffer(ids, "<u4") for ids in part.column("ids").to_pylist()]
+            pieces = list(packer.add_shard(part.column("doc_id").to_pylist(), documents))
             if pieces:
                 yield batch(pieces)
         if pieces := list(packer.finish()):
@@ -210,4 +258,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     longs = [T.StructField(c, T.LongType()) for c in ("start", "length", "doc_tokens", "sequence_id", "offset")]
     schema = T.StructType([docs.schema["doc_id"], *longs[:2], T.StructField("ids", T.BinaryType()), *longs[2:]])
     kind = {"bigint": pa.int64(), "int": pa.int32()}.get(docs.schema["doc_id"].dataType.simpleString(), pa.string())
-    return texts.mapInArrow(_pack(path, capacity, kind), schema)
+    keys = [T.StructField(c, T.LongType()) for c in ("token", "portion", "second")]
+    tokenized = texts.mapInArrow(_tokenize(path), T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType()), *keys]))
+    related = tokenized.repartition("token", "portion").sortWithinPartitions("token", "portion", "second", "doc_id")
+    return related.select("doc_id", "ids").mapInArrow(_pack(capacity, kind), schema)

@@ -299,6 +299,19 @@ def test_every_token_is_packed_once(docs):
         assert (total := sum(n for _, n in pieces)) <= 256 and total & (total - 1) == 0
 
 
+def test_related_documents_of_different_partitions_share_sequences(spark):
+    # Made-up texts: each partition has one text on each subject.
+    chance = random.Random(2)
+    subjects = [["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for _ in range(30)]
+    rows = [(part * 30 + i, " ".join(chance.sample(own, 12))) for part in range(8) for i, own in enumerate(subjects)]
+    spread = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    sequences = collections.defaultdict(set)
+    for row in packing.pack_documents(spread, capacity=256).collect():
+        sequences[row.sequence_id].add(row.doc_id)
+    met = {a for own in sequences.values() for a in own for b in own if a != b and a % 30 == b % 30}
+    assert len(met) > 0.8 * len(rows)
+
+
 def test_words_learned_together_have_their_own_tokens():
     # Made-up words of letters that change their number when normalized, marks,
     # control characters, other white space and special tokens.
