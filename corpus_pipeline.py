@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import find_passages
-from fleetlake.llm.language import UNDETERMINED, learn_languages, predict_language
+from fleetlake.llm.language import GRAM_BYTES, UNDETERMINED, learn_languages, predict_language
 from fleetlake.llm.lines import delete_repeated_lines
 from fleetlake.llm.near_duplicates import near_duplicates
 from fleetlake.llm.packing import pack_documents
@@ -30,13 +30,15 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts in none of the languages that ``lang``
-    names, and set ``lang`` to the language found. Without any label all texts stay."""
+    names, and set ``lang`` to the language found. Texts with letters that are too
+    short to judge stay as they are. Without any label all texts stay."""
     filters = learn_languages(docs)
     if not filters.names:
         return docs
     found = predict_language(docs, filters)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    short = F.octet_length("text") < GRAM_BYTES
+    known = (F.col("lang_pred") != UNDETERMINED) & (short | (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return found.where(known).withColumn("lang", F.when(short, F.col("lang")).otherwise(F.col("lang_pred"))).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

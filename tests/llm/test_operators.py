@@ -235,6 +235,13 @@ def test_languages_are_told_apart(spark, empty):
     assert {r.lang_pred for r in language.predict_language(odd, language.learn_languages(empty)).collect()} == {"und"}
 
 
+def test_texts_too_short_to_judge_keep_their_language(spark):
+    rows = [(k, "the words of a plain sentence", "en") for k in range(20)] + [(20, "Re.", "fr"), (21, "A.", None), (22, "12", "en")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()}
+    assert left[20] == "fr" and left[21] is None and 22 not in left
+
+
 def test_likelihoods_match_plain_counts_and_sum_over_states(spark, docs):
     model = language_model.train_model(docs.where("doc_id % 3 > 0"), states=3, steps=2)
     tokens = {i: [*WORD.findall(lower(t)), None] for i, t in texts()}
