@@ -179,7 +179,7 @@ def build_manifest(
     trees = blocks.select(
         "grp", F.col("block").alias("place"), F.col("size"), F.transform("leaves", lambda leaf: leaf["leaf"]).alias("digests")
     ).mapInArrow(roots, f"grp {group_type}, place long, size long, node string")
-    trees = trees.withColumn("size", F.ceil(F.col("size") / block_leaves))
+    trees = work.store(trees.withColumn("size", F.ceil(F.col("size") / block_leaves)), "block-roots")
     trees = work.store(exchange_roots(trees, fanout), "trees")
 
     subroots = trees.where("place = 0").select("grp", F.col("node").alias("subroot"))
