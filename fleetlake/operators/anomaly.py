@@ -218,6 +218,18 @@ def trailing_baseline(history: DataFrame) -> DataFrame:
     return stats.orderBy("_seq", "metric").select("run_ts", "metric", "prior_runs", "mean", "std", "q1", "q3")
 
 
+def recent_baseline(history: DataFrame) -> DataFrame:
+    """Per metric, the statistics of the ten newest recorded runs: ``metric, prior_runs,
+    mean, std, q1, q3``. Without any run, ``prior_runs`` is 0."""
+    desc = [F.col("run_ts").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in history.columns if c != "run_ts"]
+    recent = history.orderBy(*desc).limit(BASELINE_RUNS)
+    baseline = _long(recent, [], BASELINE_METRICS).groupBy("metric").agg(
+        F.count(F.lit(1)).cast("int").alias("prior_runs"), *_stats(F.col("value"))
+    )
+    metrics = history.sparkSession.createDataFrame([(m,) for m in BASELINE_METRICS], "metric string")
+    return metrics.join(baseline, "metric", "left").fillna({"prior_runs": 0})
+
+
 def _score_volume(stats: DataFrame) -> DataFrame:
     scored = stats.where(F.col("metric") == "row_count")
     enough = F.col("prior_runs") >= MIN_PRIOR_RUNS
@@ -356,13 +368,7 @@ def tier2_checks(
     Returns eight rows ``ordinal, check, tier, status, observed``.
     """
     spark = summary.sparkSession
-    desc = [F.col("run_ts").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in history.columns if c != "run_ts"]
-    recent = global_row_number(history, desc, "_recent").where(F.col("_recent") <= BASELINE_RUNS)
-    baseline = _long(recent, [], BASELINE_METRICS).groupBy("metric").agg(
-        F.count(F.lit(1)).cast("int").alias("prior_runs"), *_stats(F.col("value"))
-    )
-    metrics = spark.createDataFrame([(m,) for m in BASELINE_METRICS], "metric string")
-    baseline = metrics.join(baseline, "metric", "left").fillna({"prior_runs": 0})
+    baseline = recent_baseline(history)
     stats = _long(summary, [], BASELINE_METRICS).join(baseline, "metric")
     scored = _scored_statuses(stats, [])
 

@@ -49,7 +49,7 @@ def schema_check(silver: DataFrame) -> DataFrame:
     return row.withColumn("status", _status(F.col("problem_count") > 0))
 
 
-def _violation_counts(silver: DataFrame) -> DataFrame:
+def violation_counts(silver: DataFrame) -> DataFrame:
     """All counts the silver gates need, in one pass over silver."""
     present = set(silver.columns)
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct("event_id").alias("distinct_ids")]
@@ -62,7 +62,7 @@ def _violation_counts(silver: DataFrame) -> DataFrame:
 
 
 def null_check(silver: DataFrame) -> DataFrame:
-    counts = _violation_counts(silver)
+    counts = violation_counts(silver)
     names = [f"null_{c}" for c in REQUIRED_FIELDS]
     return counts.select(
         F.lit("null").alias("check"),
@@ -73,7 +73,7 @@ def null_check(silver: DataFrame) -> DataFrame:
 
 
 def range_check(silver: DataFrame) -> DataFrame:
-    counts = _violation_counts(silver)
+    counts = violation_counts(silver)
     names = [f"bad_{c}" for c in READING_BOUNDS]
     return counts.select(
         F.lit("range").alias("check"),
@@ -84,7 +84,7 @@ def range_check(silver: DataFrame) -> DataFrame:
 
 
 def uniqueness_check(silver: DataFrame) -> DataFrame:
-    counts = _violation_counts(silver)
+    counts = violation_counts(silver)
     dup = (F.col("rows") - F.col("distinct_ids")).alias("duplicate_count")
     return counts.select(F.lit("uniqueness").alias("check"), F.lit(1).alias("tier"), dup).withColumn(
         "status", _status(F.col("duplicate_count") > 0)
@@ -97,7 +97,7 @@ def tier1_checks(silver: DataFrame) -> DataFrame:
     All four are evaluated from one scan, whatever the others return.
     """
     problems = len(schema_problems(silver.schema))
-    counts = _violation_counts(silver)
+    counts = violation_counts(silver)
     nulls = sum(F.col(f"null_{c}") for c in REQUIRED_FIELDS)
     bad = sum(F.col(f"bad_{c}") for c in READING_BOUNDS)
     dup = F.col("rows") - F.col("distinct_ids")

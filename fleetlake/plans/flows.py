@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, gates, metrics, scenarios, serving, star
 from fleetlake.operators.clean import silver_events
+from fleetlake.operators.evidence import checks_of, integrity_evidence, silver_evidence, tier2_evidence
+from fleetlake.operators.quarantine import clean_rows, offending_fields, with_problems
+from fleetlake.session import stage_table
 from fleetlake.sources import report as report_io
 from fleetlake.sources import state
 from fleetlake.sources.tables import read_table, table_exists, table_path, write_table, write_together
@@ -84,11 +87,8 @@ def transform_rebuild(bronze: DataFrame, layout: Layout) -> DataFrame:
     silver_rows = write_table(silver_events(bronze), layout.path("silver_events"))
     silver = read_table(spark, layout.path("silver_events"))
     gold = build_gold(silver, layout)
-    counts = _counts(spark, [("silver_events", silver_rows)]).unionByName(gold)
-    fact_rows = read_table(spark, layout.path("fact_drive_events")).count()
-    if fact_rows != silver_rows:
-        log.warning("silver has %d rows but the fact has %d", silver_rows, fact_rows)
-    return counts
+    warn_of_lost_rows(silver, read_table(spark, layout.path("fact_drive_events")))
+    return _counts(spark, [("silver_events", silver_rows)]).unionByName(gold)
 
 
 def analytics_tables(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -130,27 +130,12 @@ def dashboard_read(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- quality runs
 
 
-def tier1_silver_rows(silver: DataFrame) -> DataFrame:
-    return gates.tier1_checks(silver).select("ordinal", "check", "tier", "status", F.col("violations").cast("double").alias("observed"))
-
-
-def integrity_row(fact: DataFrame, dims: dict[str, DataFrame], ordinal: int) -> DataFrame:
-    ri = gates.referential_integrity_check(fact, dims)
-    orphans = sum(F.col(out) for _, _, out in gates.FACT_KEYS)
-    return ri.select(F.lit(ordinal).alias("ordinal"), "check", "tier", "status", orphans.cast("double").alias("observed"))
-
-
-def tier2_rows(silver: DataFrame, layout: Layout, as_of: dt.datetime, first_ordinal: int) -> tuple[DataFrame, DataFrame]:
-    """Tier 2 check rows scored against the run state stored before this run,
-    and the run summary.  Both are materialised by the caller before any
-    state is written."""
+def _tier2(silver: DataFrame, summary: DataFrame, layout: Layout) -> DataFrame:
+    """Evidence of the Tier 2 checks against the run state stored before this run."""
     spark = silver.sparkSession
-    summary = anomaly.run_summary(silver, as_of)
-    current = anomaly.current_vehicles(silver)
     history = state.load_history(spark, layout.history)
     snapshots = state.load_snapshots(spark, layout.snapshots)
-    rows = anomaly.tier2_checks(summary, current, history, snapshots)
-    return rows.withColumn("ordinal", F.col("ordinal") + F.lit(first_ordinal - 1)), summary
+    return tier2_evidence(summary, anomaly.current_vehicles(silver), history, snapshots, first_ordinal=6)
 
 
 def _record_run(silver: DataFrame, summary: DataFrame, layout: Layout, as_of: dt.datetime) -> None:
@@ -164,22 +149,39 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
-def quality_audit(
+def _failed(evidence: DataFrame) -> bool:
+    return not evidence.where(F.col("status") == gates.FAIL).isEmpty()
+
+
+def warn_of_lost_rows(silver: DataFrame, fact: DataFrame) -> None:
+    """Events without weather or position have no place in the fact; say how many."""
+    parity = gates.row_parity_check(silver, fact).first()
+    if parity["status"] == gates.WARN:
+        log.warning("silver has %d rows but the fact has %d", parity["silver_rows"], parity["fact_rows"])
+
+
+def explained_audit(
     spark: SparkSession, layout: Layout, as_of: dt.datetime = anomaly.DEFAULT_AS_OF, no_append: bool = False
 ) -> DataFrame:
-    """All five Tier 1 checks and eight Tier 2 checks on stored silver and
-    gold, without halting; then record run state and write the report."""
+    """All five Tier 1 checks and eight Tier 2 checks on stored silver and gold,
+    without halting; then record run state and write the report. Returns the
+    evidence, one row per check and item."""
     silver = read_table(spark, layout.path("silver_events"))
     gold = load_gold(spark, layout)
-    t1 = tier1_silver_rows(silver)
-    ri = integrity_row(gold["fact_drive_events"], gold, 5)
-    t2, summary = tier2_rows(silver, layout, as_of, 6)
-    checks = _materialise(t1.unionByName(ri).unionByName(t2.select(*t1.columns)))
-    summary = _materialise(summary)
+    summary = _materialise(anomaly.run_summary(silver, as_of))
+    evidence = silver_evidence(silver).unionByName(integrity_evidence(gold["fact_drive_events"], gold))
+    evidence = evidence.unionByName(_tier2(silver, summary, layout))
     if not no_append:
         _record_run(silver, summary, layout, as_of)
-    report_io.write_report(report_io.quality_report(summary, checks), layout.report)
-    return checks.select("ordinal", "check", "tier", "status").orderBy("ordinal")
+    report_io.write_report(report_io.quality_report(summary, report_io.with_findings(evidence)), layout.report)
+    return evidence
+
+
+def quality_audit(
+    spark: SparkSession, layout: Layout, as_of: dt.datetime = anomaly.DEFAULT_AS_OF, no_append: bool = False
+) -> DataFrame:
+    """The checks of ``explained_audit`` and their status."""
+    return checks_of(explained_audit(spark, layout, as_of, no_append))
 
 
 def gated_run(
@@ -193,18 +195,42 @@ def gated_run(
     spark = bronze.sparkSession
     silver = build_silver(bronze, layout)
     summary = _materialise(anomaly.run_summary(silver, as_of))
-    checks = _materialise(tier1_silver_rows(silver))
-    if checks.where(F.col("status") == gates.FAIL).isEmpty():
+    evidence = silver_evidence(silver)
+    if not _failed(evidence):
         build_gold(silver, layout)
         gold = load_gold(spark, layout)
-        ri = _materialise(integrity_row(gold["fact_drive_events"], gold, 5))
-        checks = checks.unionByName(ri)
-        if ri.where(F.col("status") == gates.FAIL).isEmpty():
-            for name, df in analytics_tables(gold).items():
-                write_table(df, layout.path(name))
-            t2, _ = tier2_rows(silver, layout, as_of, 6)
-            checks = _materialise(checks.unionByName(t2.select(*checks.columns)))
+        warn_of_lost_rows(silver, gold["fact_drive_events"])
+        evidence = evidence.unionByName(integrity_evidence(gold["fact_drive_events"], gold))
+        if not _failed(evidence):
+            write_together(analytics_tables(gold), layout.root)
+            evidence = evidence.unionByName(_tier2(silver, summary, layout))
             if not no_append:
                 _record_run(silver, summary, layout, as_of)
-    report_io.write_report(report_io.quality_report(summary, checks), layout.report)
-    return checks.select("ordinal", "check", "tier", "status").orderBy("ordinal")
+    report_io.write_report(report_io.quality_report(summary, report_io.with_findings(evidence)), layout.report)
+    return checks_of(evidence)
+
+
+class PublishHalted(RuntimeError):
+    """Gold failed its integrity gate, so no analytics were published."""
+
+
+def quarantine_publish(bronze: DataFrame, layout: Layout) -> DataFrame:
+    """Publish gold and analytics from the rows of a dirty landing that pass the gates.
+
+    The others are set aside in ``quarantined_events``, which is returned: one row per
+    event and offending field. Mileage is measured between clean events. Raises
+    ``PublishHalted`` before analytics if the fact has orphans.
+    """
+    spark = bronze.sparkSession
+    judged = stage_table(with_problems(silver_events(bronze)), "judged")
+    write_together({"quarantined_events": offending_fields(judged), "silver_events": clean_rows(judged)}, layout.root)
+    silver = read_table(spark, layout.path("silver_events"))
+    build_gold(silver, layout)
+    gold = load_gold(spark, layout)
+    warn_of_lost_rows(silver, gold["fact_drive_events"])
+    evidence = integrity_evidence(gold["fact_drive_events"], gold)
+    if _failed(evidence):
+        orphans = {row["item"]: int(row["observed"]) for row in evidence.collect() if row["observed"]}
+        raise PublishHalted(f"the fact has events without a dimension row: {orphans}")
+    publish_analytics(spark, layout)
+    return read_table(spark, layout.path("quarantined_events"))

@@ -383,11 +383,19 @@ def save_vehicle_snapshot_job(spark, data_dir):
     return state.load_snapshots(spark, layout.snapshots)
 
 
-def quality_audit_job(spark, data_dir):
+def _audit_layout(spark, data_dir):
     layout = _layout(spark, "quality_audit")
     flows.build_gold(flows.build_silver(telemetry(spark, data_dir), layout), layout)
     _seed_state(spark, data_dir, layout)
-    return flows.quality_audit(spark, layout)
+    return layout
+
+
+def quality_audit_job(spark, data_dir):
+    return flows.quality_audit(spark, _audit_layout(spark, data_dir))
+
+
+def quality_report_job(spark, data_dir):
+    return flows.explained_audit(spark, _audit_layout(spark, data_dir))
 
 
 def overall_status_job(spark, data_dir):
@@ -400,6 +408,10 @@ def gated_run_job(spark, data_dir):
     return flows.gated_run(telemetry(spark, data_dir), layout)
 
 
+def quarantine_publish_job(spark, data_dir):
+    return flows.quarantine_publish(telemetry(spark, data_dir), _layout(spark, "quarantine_publish"))
+
+
 # ---------------------------------------------------------------- faults
 
 
