@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import anomaly, gates, metrics, scenarios, serving, star
-from fleetlake.operators.clean import silver_events
+from fleetlake.operators import anomaly, gates, metrics, restatement, scenarios, serving, star
+from fleetlake.operators.clean import merge_late_events, silver_events
 from fleetlake.operators.evidence import checks_of, integrity_evidence, silver_evidence, tier2_evidence
 from fleetlake.operators.quarantine import clean_rows, offending_fields, with_problems
 from fleetlake.session import stage_table
@@ -234,3 +234,26 @@ def quarantine_publish(bronze: DataFrame, layout: Layout) -> DataFrame:
         raise PublishHalted(f"the fact has events without a dimension row: {orphans}")
     publish_analytics(spark, layout)
     return read_table(spark, layout.path("quarantined_events"))
+
+
+def publish_daily_figures(silver: DataFrame, layout: Layout) -> None:
+    """Write the safety figures of every day as ``daily_metric_safety``."""
+    write_table(restatement.daily_figures(silver), layout.path("daily_metric_safety"))
+
+
+def restate_late(late: DataFrame, layout: Layout) -> DataFrame:
+    """Merge late events into stored silver and bring the published daily figures up to
+    date, computing only the days they affect; return each figure before and after.
+
+    Restating with the same events again changes nothing.
+    """
+    spark = late.sparkSession
+    figures = layout.path("daily_metric_safety")
+    before = stage_table(read_table(spark, layout.path("silver_events")), "silver-before")
+    old = stage_table(read_table(spark, figures), "figures-before")
+    write_table(merge_late_events(before, late), layout.path("silver_events"))
+    after = read_table(spark, layout.path("silver_events"))
+    days = stage_table(restatement.vehicle_days(after), "vehicle-days")
+    changed = restatement.affected_days(before, after, late, days)
+    write_table(restatement.restated_figures(old, after, changed, days), figures)
+    return restatement.compare_figures(old, read_table(spark, figures))

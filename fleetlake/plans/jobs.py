@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, serving, star, vehicles
+from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, series, serving, star, vehicles
 from fleetlake.plans import flows
 from fleetlake.session import job_workspace, stage_table
 from fleetlake.sources import bronze as bronze_io
@@ -217,6 +217,12 @@ def publish_analytics_job(spark, data_dir):
     return flows.publish_analytics(spark, layout)
 
 
+def late_restatement_job(spark, data_dir):
+    layout = _layout(spark, "late_restatement")
+    flows.publish_daily_figures(flows.build_silver(telemetry(spark, data_dir), layout), layout)
+    return flows.restate_late(raw_table(spark, data_dir, "telemetry_late"), layout)
+
+
 # ---------------------------------------------------------------- serving
 
 
@@ -369,6 +375,12 @@ def tier2_daily_backfill_job(spark, data_dir):
     return anomaly.tier2_daily_backfill(silver(spark, data_dir), run_history(spark, data_dir), run_vehicles(spark, data_dir))
 
 
+def tier2_series_backfill_job(spark, data_dir):
+    registry = raw_table(spark, data_dir, "vehicle_registry")
+    events = stage_table(vehicles.with_registration(silver(spark, data_dir), registry), "registered")
+    return series.tier2_series_backfill(events, ["fleet", "region"])
+
+
 def append_run_history_job(spark, data_dir):
     layout = _layout(spark, "append_run_history")
     state.append_history(run_history(spark, data_dir), layout.history)
