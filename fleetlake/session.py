@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +66,22 @@ def stage_table(df, tag: str):
     return spark.read.parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession):
+    """Send rows to Python tasks in batches of 4 MB while queries run in this context.
+
+    One row may hold a whole text or a block of sets, so the default of 64 MB for each
+    running task would take much of an executor's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Workspace:
     """Intermediate tables of one job run, in a fresh folder under the shared
     checkpoint folder, that the job can delete again as soon as a later table
@@ -76,11 +93,12 @@ class Workspace:
         self._written: set[str] = set()
 
     def store(self, df, name: str):
-        """Write ``df`` once and return the stored rows."""
+        """Write ``df`` once and return the stored rows. Python tasks get small batches."""
         if name in self._written:
             raise ValueError(f"{name} is already stored")
         self._written.add(name)
-        df.write.parquet(f"{self.folder}/{name}")
+        with small_batches(self.spark):
+            df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def drop(self, *names: str) -> None:
