@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.llm import words
+from fleetlake.session import small_batches
 
 UNDETERMINED = "und"
 
@@ -27,6 +28,8 @@ LOOKUPS = 3
 # Shares of one language sum to 1, so that it has at most 1 / MIN_SHARE n-grams.
 MIN_SHARE = 2e-5
 SAMPLE_ROWS = 2000
+# Texts are judged in parts of this size, as a byte takes some 60 bytes on the way.
+PART_BYTES = 1 << 20
 
 # Letters keep their byte in lower case; all other ASCII characters are alike.
 _FOLDED = np.arange(256, dtype=np.uint32)
@@ -55,7 +58,7 @@ def _slots(gram: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in words.text_slices(batches):
+    for part in words.text_slices(batches, size=PART_BYTES):
         gram, row = _grams(part.column("text"))
         names, codes = np.unique(part.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
         pairs, counts = np.unique((codes[row].astype(np.uint64) << np.uint64(32)) | gram, return_counts=True)
@@ -107,8 +110,9 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
     counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     grams: dict[str, list[int]] = {}
-    for row in counts.select("lang", "gram", share.alias("share")).where(F.col("share") >= MIN_SHARE).toLocalIterator():
-        grams.setdefault(row.lang, []).append(row.gram)
+    with small_batches(labelled.sparkSession):
+        for row in counts.select("lang", "gram", share.alias("share")).where(F.col("share") >= MIN_SHARE).toLocalIterator():
+            grams.setdefault(row.lang, []).append(row.gram)
     return LanguageFilters({name: np.array(own) for name, own in grams.items()})
 
 
@@ -128,7 +132,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, text: str = "tex
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         names = np.array([*own.names, UNDETERMINED], object)
-        for part in words.text_slices(batches, text):
+        for part in words.text_slices(batches, text, PART_BYTES):
             letters = part.column("has_letters").to_numpy(zero_copy_only=False)
             if own.names:
                 share = own.shares(part.column(text))
