@@ -2,16 +2,16 @@
 
 Documents are tokenized and dealt out by a rare token that they have, chosen by a
 weighted MinHash, so that those with many rare tokens in common mostly meet. They
-are packed in shards, the slices in which they are then read. Each shard has an inverted index with BM25 weights over its tokens. A window is
-seeded with an unused document; the index returns the unused documents most like
-it, which fill the window in that order. What does not fit seeds the next window.
+are packed in shards, the slices in which they are then read. Each shard has an
+inverted index with BM25 weights over its tokens. A window is seeded with an unused
+document; the index returns the unused documents most like it, which fill the window
+in that order. What does not fit seeds the next window.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +35,14 @@ CACHED_WORDS = 1_000_000
 # New words that are tokenized as one text.
 JOINED_WORDS = 300
 
-# Documents with one rare token are dealt out in portions of this share of all.
-PORTION_SHARE = 1 / 64
+# Documents with one rare token are dealt out in portions of about this much text,
+# and of this share of all at most.
+PORTION_BYTES = 64 << 20
+LARGEST_SHARE = 1 / 64
 # Fewer documents than this do not tell how many have a token.
 LEAST_SAMPLE = 1000
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_WEIGHTS = words.byte_weights(words.WHITE_SPACE, lower=False)
 
 
 class WordTokenizer:
@@ -62,20 +64,32 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [_WORD.findall(text or "") for text in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text and an end id. Every distinct word is looked up once."""
+        split = words.split_words(texts, _WEIGHTS)
+        _, first, word = np.unique(split.hashes, return_index=True, return_inverse=True)
+        data = split.data.tobytes()
+        distinct = [data[a:b].decode() for a, b in zip(split.starts[first].tolist(), split.ends[first].tolist())]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = {word for own in split for word in own} - self.known.keys()
-        letters = [word for word in new if word.isalpha()]
-        others = list(new.difference(letters))
+        new = [own for own in distinct if own not in self.known]
+        letters, others = [own for own in new if own.isalpha()], [own for own in new if not own.isalpha()]
         for i in range(0, len(letters), JOINED_WORDS):
             self._learn_letters(letters[i : i + JOINED_WORDS])
         for i in range(0, len(others), JOINED_WORDS):
             self._learn(others[i : i + JOINED_WORDS])
-        ids = self.known.__getitem__
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(ids, own), end]), "<u4") for own in split]
+
+        found = [self.known[own] for own in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.array([len(own) for own in found], np.int64) // ids.itemsize
+        starts = np.cumsum(sizes) - sizes
+        # The ids of all words in a row, then an end id behind those of each text.
+        count = sizes[word]
+        stops = np.cumsum(np.append(0, count))
+        ids = ids[np.arange(stops[-1]) + np.repeat(starts[word] - stops[:-1], count)]
+        bounds = stops[split.rows]
+        ids = np.insert(ids, bounds[1:], END_ID)
+        return np.split(ids, bounds[1:-1] + np.arange(1, len(texts))) if len(texts) else []
 
     def _learn_letters(self, new: list[str]) -> None:
         """Words of letters alone mostly have a single token that ends a word. If there
@@ -123,13 +137,14 @@ def rare_tokens(documents: list[np.ndarray], salt: int) -> np.ndarray:
     return order[np.minimum.reduceat(rank[tokens], starts)]
 
 
-def portions(token: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Divide the documents of frequent tokens by their second token, and those that
-    have both in common, such as copies, by their place."""
+def portions(token: np.ndarray, second: np.ndarray, share: float) -> np.ndarray:
+    """Divide the documents of frequent tokens into portions of about ``share`` of all:
+    by their second token, and those that have both in common, such as copies, by
+    their place."""
 
     def needed(keys: np.ndarray) -> np.ndarray:
         _, group, times = np.unique(keys, return_inverse=True, return_counts=True)
-        return 1 + (times[group] / max(len(keys), LEAST_SAMPLE) / PORTION_SHARE).astype(np.int64)
+        return 1 + (times[group] / max(len(keys), LEAST_SAMPLE) / share).astype(np.int64)
 
     return (second + np.arange(len(token)) % needed(token << 32 | second)) % needed(token)
 
@@ -205,13 +220,13 @@ class Packer:
         self.window, self.filled, self.sequence = rest, self.filled - size, self.sequence + 1
 
 
-def _tokenize(tokenizer_path: str):
+def _tokenize(tokenizer_path: str, share: float):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
         for part in words.text_slices(batches):
-            documents = tokenizer.encode(part.column("text").to_pylist())
+            documents = tokenizer.encode(part.column("text"))
             token, second = rare_tokens(documents, 0), rare_tokens(documents, 1)
-            portion = portions(token, second)
+            portion = portions(token, second, share)
             ids = pa.array([x.tobytes() for x in documents], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, *map(pa.array, (token, portion, second))], ["doc_id", "ids", "token", "portion", "second"])
 
@@ -259,6 +274,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     schema = T.StructType([docs.schema["doc_id"], *longs[:2], T.StructField("ids", T.BinaryType()), *longs[2:]])
     kind = {"bigint": pa.int64(), "int": pa.int32()}.get(docs.schema["doc_id"].dataType.simpleString(), pa.string())
     keys = [T.StructField(c, T.LongType()) for c in ("token", "portion", "second")]
-    tokenized = texts.mapInArrow(_tokenize(path), T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType()), *keys]))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share = min(LARGEST_SHARE, PORTION_BYTES / max(size, 1))
+    tokenized = texts.mapInArrow(_tokenize(path, share), T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType()), *keys]))
     related = tokenized.repartition("token", "portion").sortWithinPartitions("token", "portion", "second", "doc_id")
     return related.select("doc_id", "ids").mapInArrow(_pack(capacity, kind), schema)

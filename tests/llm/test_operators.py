@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -326,11 +327,18 @@ def test_words_learned_together_have_their_own_tokens():
     letters = "abZÉİßǅक़ʼn'’std.,%-_09²½ﬁ한ᄀ🙂\u0301\u0085\u2003\x00\x1c|<>"
     word = lambda: "".join(chance.choices(letters, k=chance.choice([1, 2, 3, 8])))
     texts = [" ".join(word() for _ in range(chance.choice([0, 1, 5, 700]))) for _ in range(40)] + ["<|endoftext|> a<|startoftext|>b", None]
+    texts += ["Été, (été) ÉTÉ!? well-known Well, 'Well' it's IT'S. don't-", "well .,;. Ünü-- a) \"b\""]
     tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    for text, ids in zip(texts, tokenizer.encode(texts)):
+    for text, ids in zip(texts, tokenizer.encode(pa.array(texts))):
         assert ids.tolist() == tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
 
 
+def test_twice_the_text_gives_twice_the_portions():
+    token, second = np.zeros(50_000, np.int64), np.arange(50_000) % 997
+    groups = [len(np.unique(packing.portions(token, second, share))) for share in (1 / 100, 1 / 200)]
+    assert groups == pytest.approx([100, 200], rel=0.02)
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     model = language_model.train_model(empty)
@@ -348,7 +356,11 @@ def test_empty_tables(spark, empty):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+CLASHING = ["digest", "hits", "has_letters", "score", "n_words", "n_hit", "items", "n_lines", "n_deleted", "lang_pred", "other_columns"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
+    docs = docs.select("*", *(F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in CLASHING))
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(tmp_path / "documents.parquet"))
     passage = " ".join((texts()[5][1] or "").split()[:20])
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -359,6 +371,7 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
         after = spark.read.parquet(str(tmp_path / name))
         assert after.columns == stage_docs.columns and 0 < after.count() <= before
         assert after.where("n_chars <> length(text)").count() == 0
+        assert after.where(" OR ".join(f"{name} <> concat('{name}', doc_id)" for name in CLASHING)).isEmpty()
         stage_docs = after
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in stage_docs.select("doc_id").collect()}
