@@ -7,7 +7,7 @@ with ``n_chars`` brought up to date where a text changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import find_passages
@@ -21,41 +21,57 @@ from fleetlake.session import Workspace
 LEAST_LANGUAGE_SCORE = 0.25
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` of the changed texts if it has that."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns in one, out of the way of the operators."""
+    others = (F.col(f"`{c}`") for c in docs.columns if c != "text")
+    return docs.select("doc_id", "text", F.struct(*others).alias("other_columns"))
+
+
+def _unpacked(docs: DataFrame, found: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` as they were, but for those ``changed``."""
+    changed = {"text": F.col("text"), **changed}
+    column = lambda c: changed[c].cast(docs.schema[c].dataType) if c in changed else F.col("other_columns")[c]
+    return found.select(*(column(c).alias(c) for c in docs.columns))
+
+
+def _with_text(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The columns of ``docs`` with the text found and, if there, its ``n_chars``."""
+    return _unpacked(docs, found, n_chars=F.length("text"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts in none of the languages that ``lang``
     names, and set ``lang`` to the language found. Texts with letters that are too
-    short to judge stay as they are. Without any label all texts stay."""
+    short to judge stay as they are. Without any label all texts stay. Null and empty
+    texts have no letters; repeated rows stay or go together."""
     filters = learn_languages(docs)
     if not filters.names:
         return docs
-    found = predict_language(docs, filters)
+    found = predict_language(_packed(docs), filters)
     short = F.octet_length("text") < GRAM_BYTES
     known = (F.col("lang_pred") != UNDETERMINED) & (short | (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return found.where(known).withColumn("lang", F.when(short, F.col("lang")).otherwise(F.col("lang_pred"))).select(*docs.columns)
+    lang = F.when(short, F.col("other_columns.lang")).otherwise(F.col("lang_pred"))
+    return Workspace(spark, "languages").store(_unpacked(docs, found.where(known), lang=lang), "known")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete line blocks that an earlier document has; documents left empty go."""
-    left = delete_repeated_lines(docs).where("n_deleted = 0 OR n_deleted < n_lines")
+    """Delete line blocks that an earlier document has; documents left empty go. Null
+    and empty texts have no lines and stay."""
+    left = delete_repeated_lines(_packed(docs)).where("n_deleted = 0 OR n_deleted < n_lines")
     return _with_text(docs, left)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest doc_id of each near-duplicate group. Null and
+    empty texts are like no other and stay."""
+    dropped = near_duplicates(docs.select("doc_id", "text")).where("NOT kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of benchmark items out of the texts; documents left empty go."""
-    found = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), cut=True)
+    """Cut passages of benchmark items out of the texts; documents left empty go. Null
+    and empty texts have no passages and stay."""
+    found = find_passages(_packed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), cut=True)
     return _with_text(docs, found.where("n_hit = 0 OR n_hit < n_words"))
 
 
