@@ -46,7 +46,7 @@ _WEIGHTS = words.byte_weights(words.WHITE_SPACE, lower=False)
 
 
 class WordTokenizer:
-    """Token ids of texts, with the ids of recent words kept.
+    """Token ids of texts, with the ids of recent words kept under their hashes.
 
     Only for tokenizers that treat white space as a border and drop it: then the
     ids of a text are those of its words in a row. New words are tokenized many at
@@ -58,59 +58,71 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self._forget()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
+    def _forget(self) -> None:
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text and an end id. Every distinct word is looked up once."""
         split = words.split_words(texts, _WEIGHTS)
-        _, first, word = np.unique(split.hashes, return_index=True, return_inverse=True)
-        data = split.data.tobytes()
-        distinct = [data[a:b].decode() for a, b in zip(split.starts[first].tolist(), split.ends[first].tolist())]
+        distinct, first, word = np.unique(split.hashes, return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [own for own in distinct if own not in self.known]
-        letters, others = [own for own in new if own.isalpha()], [own for own in new if not own.isalpha()]
-        for i in range(0, len(letters), JOINED_WORDS):
-            self._learn_letters(letters[i : i + JOINED_WORDS])
-        for i in range(0, len(others), JOINED_WORDS):
-            self._learn(others[i : i + JOINED_WORDS])
-
-        found = [self.known[own] for own in distinct]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.array([len(own) for own in found], np.int64) // ids.itemsize
-        starts = np.cumsum(sizes) - sizes
+            self._forget()
+        at = np.searchsorted(self.known, distinct)
+        new = first[np.append(self.known, 0)[at] != distinct]
+        if len(new):
+            raw = split.data.tobytes()
+            spans = zip(split.starts[new].tolist(), split.ends[new].tolist())
+            self._learn(split.hashes[new], [raw[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self.known, distinct)
+
         # The ids of all words in a row, then an end id behind those of each text.
-        count = sizes[word]
+        starts, count = self.starts[at][word], self.sizes[at][word]
         stops = np.cumsum(np.append(0, count))
-        ids = ids[np.arange(stops[-1]) + np.repeat(starts[word] - stops[:-1], count)]
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(starts - stops[:-1], count)]
         bounds = stops[split.rows]
         ids = np.insert(ids, bounds[1:], END_ID)
         return np.split(ids, bounds[1:-1] + np.arange(1, len(texts))) if len(texts) else []
 
-    def _learn_letters(self, new: list[str]) -> None:
-        """Words of letters alone mostly have a single token that ends a word. If there
-        are as many such tokens as words, each word ends at its own."""
+    def _learn(self, hashes: np.ndarray, new: list[str]) -> None:
+        letters = np.array([word.isalpha() for word in new])
+        learned, ids, sizes = [], [self.ids], []
+        for places, tokenize in ((np.flatnonzero(letters), self._letter_words), (np.flatnonzero(~letters), self._any_words)):
+            for i in range(0, len(places), JOINED_WORDS):
+                chosen = places[i : i + JOINED_WORDS]
+                found, bounds = tokenize([new[k] for k in chosen])
+                learned.append(hashes[chosen])
+                ids.append(found)
+                sizes.append(np.diff(bounds))
+        sizes = np.concatenate(sizes)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate(ids)
+        self.known = np.concatenate([self.known, *learned])
+        order = np.argsort(self.known, kind="stable")
+        self.known = self.known[order]
+        self.starts = np.append(self.starts, starts)[order]
+        self.sizes = np.append(self.sizes, sizes)[order]
+
+    def _letter_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of several words and the bounds of each. Words of letters alone mostly
+        have a single token that ends a word. If there are as many such tokens as
+        words, each word ends at its own."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(new):
-            self._keep(new, ids, np.append(0, ends))
-        else:
-            self._learn(new)
+        return (ids, np.append(0, ends)) if len(ends) == len(new) else self._any_words(new)
 
-    def _learn(self, new: list[str]) -> None:
-        """Tell words apart by the places of their tokens in the joined text."""
+    def _any_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words, told apart by the places of their tokens in the joined text."""
         found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
         places = np.array([start for start, _ in found.offsets], np.int64)
         words_at = np.cumsum([0, *(len(word) + 1 for word in new)])
-        self._keep(new, np.array(found.ids, "<u4"), np.searchsorted(places, words_at))
-
-    def _keep(self, new: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
-        raw, at = ids.tobytes(), (bounds * ids.itemsize).tolist()
-        self.known.update((word, raw[a:b]) for word, a, b in zip(new, at[:-1], at[1:]))
+        return np.array(found.ids, "<u4"), np.searchsorted(places, words_at)
 
 
 @functools.cache
