@@ -1,13 +1,10 @@
-"""Fault drill: inject each fault into a copy of the events and show that the
-check meant to catch it trips, while the clean events pass it.
+"""Fault drill: inject each fault into one day's events and show that the check meant
+to catch it trips, scored against the recorded runs.
 
-* dropped vehicles -> vehicle dropout against the clean fleet
+* dropped vehicles -> vehicle dropout against the newest snapshot
 * disengagement spike -> drift of the disengagement rate
 * blanked speeds -> the NULL gate
 * volume drop -> the volume check
-
-The baseline for the Tier 2 checks is the clean run itself, recorded as the
-minimum number of prior runs, so only the fault can move a score.
 """
 
 from __future__ import annotations
@@ -17,8 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.expressions import utc_date
 from fleetlake.operators import anomaly, faults, gates
 from fleetlake.operators.clean import silver_events
+from fleetlake.schema import REQUIRED_FIELDS
+from fleetlake.session import stage_table
 
 DRILL = [
     ("drop_vehicles", faults.inject_drop_vehicles, "vehicle_dropout"),
@@ -28,46 +28,37 @@ DRILL = [
 ]
 
 
-def _tier2_row(silver: DataFrame, baseline: DataFrame, snapshot: DataFrame, check: str) -> DataFrame:
-    summary = anomaly.run_summary(silver)
-    rows = anomaly.tier2_checks(summary, anomaly.current_vehicles(silver), baseline, snapshot)
-    return rows.where(F.col("check") == check).select("status", "observed")
+def busiest_day(events: DataFrame) -> dt.date | None:
+    """The UTC day with most events, the earliest of several."""
+    days = events.where("ts IS NOT NULL").groupBy(utc_date("ts").alias("day")).count()
+    first = days.orderBy(F.desc("count"), "day").first()
+    return first["day"] if first else None
 
 
-def _null_row(silver: DataFrame) -> DataFrame:
-    nc = gates.null_check(silver)
-    return nc.select("status", F.col("null_speed_mph").cast("double").alias("observed"))
+def fault_drill(bronze: DataFrame, history: DataFrame, run_vehicles: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """One row per fault: the check, its status and observed value before and after the
+    fault, and whether it failed through the fault alone.
 
+    Recorded runs cover a day each, so faults are put into the complete events of one
+    ``day``, by default the busiest. Not every vehicle drives every day, so dropped
+    vehicles are looked for in the whole landing. Variants of an id count as one vehicle.
+    """
+    landing = bronze.dropna(subset=REQUIRED_FIELDS).withColumn("vehicle_id", F.upper(F.trim("vehicle_id")))
+    day = day or busiest_day(landing)
+    events = stage_table(landing.where(utc_date("ts") == F.lit(day)), "drill-day")
+    as_of = dt.datetime.combine(day or dt.date.min, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
 
-def fault_drill(bronze: DataFrame, as_of: dt.datetime = anomaly.DEFAULT_AS_OF) -> DataFrame:
-    """One row per fault: the check, its status and observed value before and
-    after the fault, and whether it tripped."""
-    clean = silver_events(bronze)
-    summary = anomaly.run_summary(clean, as_of)
-    baseline = summary
-    for _ in range(anomaly.MIN_PRIOR_RUNS - 1):
-        baseline = baseline.unionByName(summary)
-    snapshot = anomaly.current_vehicles(clean).select(anomaly._ts_literal(as_of).alias("run_ts"), "vehicle_id")
+    def scores(events: DataFrame, landing: DataFrame) -> dict[str, tuple[str, float]]:
+        silver = stage_table(silver_events(events), "drill-silver")
+        nulls = gates.null_check(silver).first()
+        checks = anomaly.tier2_checks(anomaly.run_summary(silver, as_of), anomaly.current_vehicles(landing), history, run_vehicles)
+        found = {row["check"]: (row["status"], row["observed"]) for row in checks.collect()}
+        return found | {"null": (nulls["status"], float(nulls["null_speed_mph"]))}
 
-    out = None
+    before, rows = scores(events, landing), []
     for fault, inject, check in DRILL:
-        faulted = silver_events(inject(bronze))
-        if check == "null":
-            before, after = _null_row(clean), _null_row(faulted)
-        else:
-            before, after = _tier2_row(clean, baseline, snapshot, check), _tier2_row(faulted, baseline, snapshot, check)
-        pair = (
-            before.select(F.lit(0).alias("side"), "status", "observed")
-            .unionByName(after.select(F.lit(1).alias("side"), "status", "observed"))
-            .agg(
-                F.max(F.when(F.col("side") == 0, F.col("status"))).alias("status_before"),
-                F.max(F.when(F.col("side") == 1, F.col("status"))).alias("status_after"),
-                F.max(F.when(F.col("side") == 0, F.col("observed"))).alias("observed_before"),
-                F.max(F.when(F.col("side") == 1, F.col("observed"))).alias("observed_after"),
-            )
-            .select(F.lit(fault).alias("fault"), F.lit(check).alias("check"), "*")
-        )
-        out = pair if out is None else out.unionByName(pair)
-    return out.withColumn(
-        "tripped", (F.col("status_after") == gates.FAIL) & (F.col("observed_after") != F.col("observed_before"))
-    )
+        faulted = (events, inject(landing)) if check == "vehicle_dropout" else (inject(events), landing)
+        (old_status, old), (new_status, new) = before[check], scores(*faulted)[check]
+        rows.append((fault, check, old_status, new_status, old, new, old_status != gates.FAIL and new_status == gates.FAIL))
+    schema = "fault string, check string, status_before string, status_after string, observed_before double, observed_after double, tripped boolean"
+    return bronze.sparkSession.createDataFrame(rows, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, clean, faults, gates, metrics, scenarios, series, serving, star, vehicles
 from fleetlake.plans import flows
+from fleetlake.plans.drill import fault_drill
 from fleetlake.session import job_workspace, stage_table
 from fleetlake.sources import bronze as bronze_io
 from fleetlake.sources import state
@@ -44,9 +45,13 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.silver_events(telemetry(spark, data_dir))
 
 
+def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver for jobs that read it more than once, so that it is cleaned only once."""
+    return stage_table(silver(spark, data_dir), "silver")
+
+
 def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    # Dimensions, mileage and fact all read silver, which is cleaned only once.
-    return star.build_star(stage_table(silver(spark, data_dir), "silver"))
+    return star.build_star(stored_silver(spark, data_dir))
 
 
 def metric_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +131,7 @@ def dim_vehicle_job(spark, data_dir):
 
 
 def miles_segment_job(spark, data_dir):
-    return star.miles_segment(silver(spark, data_dir)).select("event_id", "miles_segment")
+    return star.miles_segment(stored_silver(spark, data_dir)).select("event_id", "miles_segment")
 
 
 def fact_drive_events_job(spark, data_dir):
@@ -205,7 +210,7 @@ def scenario_daily_counts_job(spark, data_dir):
 
 
 def scenario_context_job(spark, data_dir):
-    events = stage_table(silver(spark, data_dir), "silver")
+    events = stored_silver(spark, data_dir)
     tables = flows.analytics_tables(star.build_star(events))
     lists = ["hard_brakes_bad_weather", "highspeed_autopilot_poor_weather"]
     return scenarios.scenario_context(events, {name: tables[name] for name in lists})
@@ -259,7 +264,7 @@ def hotspot_centroid_job(spark, data_dir):
 
 
 def hourly_trend_job(spark, data_dir):
-    return serving.hourly_trend(star.keyed_events(silver(spark, data_dir)))
+    return serving.hourly_trend(star.keyed_events(stored_silver(spark, data_dir)))
 
 
 def dashboard_read_job(spark, data_dir):
@@ -278,7 +283,7 @@ def dashboard_read_job(spark, data_dir):
 
 
 def _fact_events(spark, data_dir):
-    return star.keyed_events(stage_table(silver(spark, data_dir), "silver"))
+    return star.keyed_events(stored_silver(spark, data_dir))
 
 
 def vehicle_safety_league_job(spark, data_dir):
@@ -292,7 +297,7 @@ def vehicle_history_job(spark, data_dir):
 
 
 def trip_summary_job(spark, data_dir):
-    return vehicles.trip_summary(stage_table(silver(spark, data_dir), "silver"))
+    return vehicles.trip_summary(stored_silver(spark, data_dir))
 
 
 # ---------------------------------------------------------------- tier 1 gates
@@ -324,7 +329,7 @@ def referential_integrity_check_job(spark, data_dir):
 
 
 def row_parity_check_job(spark, data_dir):
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     return gates.row_parity_check(s, star.build_star(s)["fact_drive_events"])
 
 
@@ -365,14 +370,14 @@ def vehicle_dropout_job(spark, data_dir):
 
 
 def tier2_checks_job(spark, data_dir):
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     return anomaly.tier2_checks(
         anomaly.run_summary(s), anomaly.current_vehicles(s), run_history(spark, data_dir), run_vehicles(spark, data_dir)
     )
 
 
 def tier2_daily_backfill_job(spark, data_dir):
-    return anomaly.tier2_daily_backfill(silver(spark, data_dir), run_history(spark, data_dir), run_vehicles(spark, data_dir))
+    return anomaly.tier2_daily_backfill(stored_silver(spark, data_dir), run_history(spark, data_dir), run_vehicles(spark, data_dir))
 
 
 def tier2_series_backfill_job(spark, data_dir):
@@ -444,6 +449,4 @@ def inject_volume_drop_job(spark, data_dir):
 
 
 def fault_drill_job(spark, data_dir):
-    from fleetlake.plans.drill import fault_drill
-
-    return fault_drill(telemetry(spark, data_dir))
+    return fault_drill(telemetry(spark, data_dir), run_history(spark, data_dir), run_vehicles(spark, data_dir))

@@ -103,8 +103,9 @@ def test_spike_never_clears_a_disengagement(bronze):
     assert spiked.where(F.col("disengagement")).count() > bronze.where(F.col("disengagement")).count()
 
 
-def test_every_fault_trips_its_check(bronze):
-    rows = fault_drill(bronze).collect()
+def test_every_fault_trips_its_check(spark, sf001, bronze):
+    history, fleet = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("run_history", "run_vehicles"))
+    rows = fault_drill(bronze, history, fleet).collect()
     assert {r.fault for r in rows} == {"drop_vehicles", "spike_disengagements", "null_field", "volume_drop"}
     assert all(r.tripped for r in rows), rows
 
