@@ -94,6 +94,31 @@ def daily_run_summaries(silver: DataFrame) -> DataFrame:
     return _finish_summary(per_day.withColumn("run_ts", next_utc_midnight("day")), ["day"])
 
 
+# Flags whose share of a day's events is followed.
+DAILY_RATES = {
+    "disengagement_rate": lambda: is_true("disengagement"),
+    "autopilot_share": lambda: is_true("autopilot_engaged"),
+    "null_rate_event_id": lambda: F.col("event_id").isNull(),
+    "null_rate_vehicle_id": lambda: F.col("vehicle_id").isNull(),
+    "null_rate_speed_mph": lambda: F.col("speed_mph").isNull(),
+}
+
+
+def vehicle_day_counts(events: DataFrame) -> DataFrame:
+    """What each vehicle adds to the run summary of a ``day``."""
+    counts = [count_true(flag()).alias(name) for name, flag in DAILY_RATES.items()]
+    per_vehicle = events.groupBy("vehicle_id", "day").agg(F.count(F.lit(1)).alias("row_count"), F.max("ts").alias("_max_ts"), *counts)
+    return per_vehicle.withColumn("distinct_vehicle_count", F.col("vehicle_id").isNotNull().cast("bigint"))
+
+
+def summaries_of_counts(per_day: DataFrame) -> DataFrame:
+    """``daily_run_summaries`` from the sums of ``vehicle_day_counts`` per day."""
+    rates = {name: F.col(name) / F.col("row_count") for name in DAILY_RATES}
+    # An event without a time belongs to no day.
+    known = per_day.withColumns({**rates, "null_rate_ts": F.lit(0.0), "run_ts": next_utc_midnight("day")})
+    return _finish_summary(known, ["day"])
+
+
 def current_vehicles(silver: DataFrame) -> DataFrame:
     """Distinct non-NULL vehicle ids exactly as stored."""
     return silver.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct()

@@ -38,6 +38,17 @@ def _version_key(columns: list[str]) -> list[Column]:
     return key
 
 
+def best_version(columns: list[str]) -> Column:
+    """The row of ``columns`` that is kept among the versions of an event, as an
+    aggregate; ``unpacked`` turns it back into columns."""
+    order = VERSION_ORDER + [c for c in columns if c not in VERSION_ORDER and c != "event_id"]
+    return F.min(F.struct(*_version_key(order), *[F.col(c).alias(f"_c_{c}") for c in columns])).alias("_best")
+
+
+def unpacked(columns: list[str]) -> list[Column]:
+    return [F.col(f"_best._c_{c}").alias(c) for c in columns]
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
     """Keep the earliest version of each event id; NULL ids form one group.
 
@@ -45,16 +56,15 @@ def dedup_events(events: DataFrame) -> DataFrame:
     Re-sent events are a small share of a landing, so a map-side combine
     would sort every row to remove few of them: rows are hash-partitioned by
     id first and each partition keeps the best version of its ids, in
-    parallel and without a second shuffle.  All input columns of the kept
-    row are returned unchanged.
+    parallel and without a second shuffle.  Rows without an id may be many and
+    leave a single one, so each task reduces its own before they meet.
+    All input columns of the kept row are returned unchanged.
     """
     columns = events.columns
-    order = VERSION_ORDER + [c for c in columns if c not in VERSION_ORDER and c != "event_id"]
-    best = F.min(F.struct(*_version_key(order), *[F.col(c).alias(f"_c_{c}") for c in columns]))
-    partitioned = events if events.isStreaming else events.repartition("event_id")
-    return partitioned.groupBy("event_id").agg(best.alias("_best")).select(
-        *[F.col(f"_best._c_{c}").alias(c) for c in columns]
-    )
+    named = events.where("event_id IS NOT NULL").repartition("event_id")
+    nameless = events.where("event_id IS NULL")
+    best = [rows.groupBy("event_id").agg(best_version(columns)) for rows in (named, nameless)]
+    return best[0].unionByName(best[1]).select(*unpacked(columns))
 
 
 def cast_events(events: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ def disengagement_clusters(fact: DataFrame, location: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("disengagement_count"))
         .join(location, "location_key")
     )
+    return ranked_clusters(counts)
+
+
+def ranked_clusters(counts: DataFrame) -> DataFrame:
     order = [
         F.col("disengagement_count").desc(),
         F.col("lat_bucket").asc_nulls_last(),

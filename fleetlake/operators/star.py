@@ -22,6 +22,9 @@ OTHER_VEHICLE_MODEL = "Model Y"
 TIME_OF_DAY_BANDS = [(0, 5, "night"), (6, 11, "morning"), (12, 17, "afternoon")]
 OTHER_TIME_OF_DAY = "evening"
 
+# Events without one of these have no place in the fact.
+FACT_FIELDS = ["vehicle_id", "ts", "weather", "lat_bucket", "lon_bucket"]
+
 
 def time_of_day(hour: Column) -> Column:
     expr = None
@@ -131,8 +134,7 @@ def with_previous_event(silver: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS)
 def keyed_events(silver: DataFrame) -> DataFrame:
     """Events with their mileage that have a vehicle, time, weather and position,
     which are those of the fact. Mileage is computed over all events first."""
-    keys = ["vehicle_id", "ts", "weather", "lat_bucket", "lon_bucket"]
-    return silver.transform(miles_segment).dropna(subset=keys)
+    return silver.transform(miles_segment).dropna(subset=FACT_FIELDS)
 
 
 def fact_drive_events(

@@ -67,19 +67,23 @@ def stage_table(df, tag: str):
 
 
 @contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Change one setting of the session while queries run in this context."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def small_batches(spark: SparkSession):
     """Send rows to Python tasks in batches of 4 MB while queries run in this context.
 
     One row may hold a whole text or a block of sets, so the default of 64 MB for each
     running task would take much of an executor's memory.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "4m")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 class Workspace:

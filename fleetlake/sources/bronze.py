@@ -22,9 +22,10 @@ def write_bronze(raw: DataFrame, path: str) -> None:
     """Land raw events, replacing any earlier landing as a whole.
 
     Nothing is cleaned or deduplicated.  A NULL ``ts`` lands in the NULL-date
-    partition, so no row is lost.
+    partition, so no row is lost.  Rows are brought together by date first, so a
+    date has few files; adaptive execution spreads a large date over several tasks.
     """
-    with_landing_date(raw).write.mode("overwrite").partitionBy("date").parquet(path)
+    with_landing_date(raw).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -5,13 +5,13 @@
   exactly once across restarts.
 * ``silver_stream`` keeps one version per event id in the state store with a
   streaming aggregation ``min(struct(version order, row))``.  Each batch emits
-  only the ids whose best version changed, and appends them to a change log
-  under a folder named by the batch id, so a replayed batch overwrites its own
-  output instead of duplicating it.  Silver is the best version per id in the
-  log, which equals the batch deduplication over every row seen, however late
-  a row arrives.
+  only the ids whose best version changed, and writes them to a table of
+  versions: the event under its vehicle and day, and a mark where it was before.
+  A replayed batch overwrites its own output instead of duplicating it.  The
+  table's current rows equal the batch deduplication over every row seen,
+  however late a row arrives.
 * Live views (safety metric, hourly trend, clusters, daily run summaries) are
-  refreshed from the current silver after each batch.
+  brought up to date after each batch, for the vehicles and days it changed.
 
 No watermark is set: every late row must be kept, so the dedup state
 holds one entry per event id.  Use a disk-backed state store (RocksDB) for
@@ -21,14 +21,17 @@ large fleets.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators.clean import add_buckets, cast_events, dedup_events
-from fleetlake.schema import BRONZE_SCHEMA, EVENT_COLUMNS
+from fleetlake.functions.expressions import utc_date
+from fleetlake.operators.clean import add_buckets, best_version, cast_events, unpacked
+from fleetlake.schema import BRONZE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 from fleetlake.sources.bronze import read_bronze, with_landing_date
-from fleetlake.sources.tables import write_table
+from fleetlake.streaming.versions import VersionedTable
 
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,33 +67,63 @@ def land_stream(events: DataFrame, bronze_path: str, checkpoint: str, available_
     return writer.start()
 
 
+def silver_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``silver_stream`` writes: events by id, vehicle and day."""
+    return VersionedTable(spark, path, ["event_id", "vehicle_id"], EVENT_SCHEMA)
+
+
 def silver_changes(events: DataFrame) -> DataFrame:
-    """Best version per event id so far; in update mode, only changed ids."""
-    return dedup_events(cast_events(events.select(*EVENT_COLUMNS)))
+    """Best version per event id so far, with the ``places`` (vehicle and day) that its
+    versions had; in update mode, only changed ids.
+
+    Rows without an id are one event of countless versions, whose places are not kept.
+    """
+    place = F.struct("vehicle_id", utc_date("ts").alias("day"))
+    places = F.collect_set(F.when(F.col("event_id").isNotNull(), place)).alias("places")
+    best = cast_events(events).groupBy("event_id").agg(best_version(EVENT_COLUMNS), places)
+    return best.select(*unpacked(EVENT_COLUMNS), "places")
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver as of the last batch written."""
+    return add_buckets(silver_table(spark, path).current().select(*EVENT_COLUMNS))
 
 
-def read_silver(spark: SparkSession, change_log: str) -> DataFrame:
-    """Silver from the change log: the best logged version of each id."""
-    logged = spark.read.parquet(change_log).select(*EVENT_COLUMNS)
-    return add_buckets(dedup_events(logged))
+def write_changes(batch: DataFrame, batch_id: int, silver: VersionedTable) -> None:
+    """Store changed events, and mark the places that they left."""
+    here = batch.select(*EVENT_COLUMNS, utc_date("ts").alias("day"))
+    places = batch.select("event_id", F.inline("places"))
+    if not batch.where("event_id IS NULL").isEmpty():
+        # The event without an id has one row per batch at most.
+        nameless = silver.written().where((F.col("batch_id") < batch_id) & F.col("event_id").isNull() & F.col("kept"))
+        places = places.unionByName(nameless.select("event_id", "vehicle_id", "day"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"h.{c}")) for c in silver.key]
+    left = places.distinct().alias("p").join(here.alias("h"), reduce(and_, same), "left_anti")
+    silver.put(batch_id, here, left)
 
 
 def silver_stream(
     events: DataFrame,
-    change_log: str,
+    silver_path: str,
     checkpoint: str,
-    refresh: Callable[[DataFrame], None] | None = None,
+    refresh: Callable[[int], None] | None = None,
     available_now: bool = True,
 ):
-    """Maintain the silver change log; call ``refresh(silver)`` after each batch."""
-    spark = events.sparkSession
+    """Maintain streaming silver; call ``refresh(batch_id)`` after each batch.
+
+    The stream runs again over a batch whose refresh did not end, so a refresh must
+    give the same result when repeated.
+    """
+    silver = silver_table(events.sparkSession, silver_path)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(change_log)
+        batch.persist()
+        try:
+            write_changes(batch, batch_id, silver)
+        finally:
+            batch.unpersist()
         if refresh is not None:
-            refresh(read_silver(spark, change_log))
+            refresh(batch_id)
 
     writer = (
         silver_changes(events)
@@ -102,14 +135,5 @@ def silver_stream(
     return writer.start()
 
 
-def refresh_table(builder: Callable[[DataFrame], DataFrame], path: str) -> Callable[[DataFrame], None]:
-    """A refresh step that rebuilds one view from silver and replaces it."""
-
-    def run(silver: DataFrame) -> None:
-        write_table(builder(silver), path)
-
-    return run
-
-
 def landed(spark: SparkSession, bronze_path: str) -> DataFrame:
     return read_bronze(spark, bronze_path)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import metrics, star
+from fleetlake.operators import anomaly, metrics, scenarios, serving, star
 from fleetlake.operators.clean import silver_events
+from fleetlake.schema import BRONZE_SCHEMA
 from fleetlake.streaming import jobs as stream_jobs
 from fleetlake.streaming import views
 
@@ -83,19 +85,82 @@ def test_land_stream_lands_each_row_once(spark, bronze, arrival_files):
     assert bad.count() == 0
 
 
-def test_metric_view_equals_batch(spark, bronze, arrival_files):
-    root = tempfile.mkdtemp(prefix="stream-metric-")
+def _batch_views(silver):
+    g = star.build_star(silver)
+    fact = g["fact_drive_events"]
+    return {
+        "metric_safety": metrics.metric_safety(metrics.metric_base(fact, g["dim_weather"], g["dim_time"])),
+        "hourly_trend": serving.hourly_trend(fact),
+        "disengagement_clusters": scenarios.disengagement_clusters(fact, g["dim_location"]),
+        "run_monitor": anomaly.daily_run_summaries(silver),
+    }
+
+
+KEPT_VIEWS = {
+    "metric_safety": views.METRIC_SAFETY,
+    "hourly_trend": views.HOURLY_TREND,
+    "disengagement_clusters": views.DISENGAGEMENT_CLUSTERS,
+    "run_monitor": views.RUN_MONITOR,
+}
+
+
+def _run_views(spark, root, inbox, kept=KEPT_VIEWS):
+    """Stream what lies in the inbox, file by file, keeping all views."""
+    silver = stream_jobs.silver_table(spark, os.path.join(root, "silver"))
+    refresh = views.keep_views(kept, silver, root)
+    stream = stream_jobs.event_stream(spark, inbox, files_per_trigger=1)
+    stream_jobs.silver_stream(stream, silver.path, os.path.join(root, "_checkpoint"), refresh).awaitTermination()
+
+
+def test_views_equal_batch_over_batches_and_a_restart(spark, bronze, arrival_files):
+    root = tempfile.mkdtemp(prefix="stream-views-")
     inbox = os.path.join(root, "inbox")
     os.makedirs(inbox)
-    _stage(arrival_files, PIECES, inbox)
-    view_path = os.path.join(root, "metric")
-    refresh = stream_jobs.refresh_table(views.metric_safety_view, view_path)
-    stream_jobs.silver_stream(
-        stream_jobs.event_stream(spark, inbox, files_per_trigger=2),
-        os.path.join(root, "changes"),
-        os.path.join(root, "_checkpoint"),
-        refresh,
-    ).awaitTermination()
-    g = star.build_star(silver_events(bronze))
-    expected = metrics.metric_safety(metrics.metric_base(g["fact_drive_events"], g["dim_weather"], g["dim_time"]))
-    assert_same_rows(spark.read.parquet(view_path).toPandas(), expected.toPandas())
+    for upto in (2, PIECES):
+        _stage(arrival_files, upto, inbox)
+        _run_views(spark, root, inbox)
+    for name, expected in _batch_views(silver_events(bronze)).items():
+        assert_same_rows(spark.read.parquet(os.path.join(root, name)).toPandas(), expected.toPandas())
+
+
+def test_only_affected_days_are_computed_anew(spark):
+    """Events made up for the test: one vehicle on four days, then changes to the second."""
+    root = tempfile.mkdtemp(prefix="stream-days-")
+    inbox = os.path.join(root, "inbox")
+
+    def event(event_id, day, hour, vehicle="VH_00001"):
+        ts = dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+        return (event_id, vehicle, ts, 30.0, 0.0, 37.75, -122.4, True, event_id == 2, False, "clear", ts.date())
+
+    first = [event(1, 1, 8), event(2, 2, 8), event(None, 4, 8), event(4, 6, 8), event(5, 3, 9, "VH_00002")]
+    # The event of the second day moves to the first, and an earlier event without an id appears.
+    second = [event(2, 1, 7), event(None, 3, 8)]
+    for batch in (first, second):
+        spark.createDataFrame(batch, BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        _run_views(spark, root, inbox, {"metric_safety": views.METRIC_SAFETY})
+
+    def days(batch_id):
+        folder = os.path.join(root, "_metric_safety_totals", f"batch_id={batch_id}")
+        return sorted(name[-2:] for name in os.listdir(folder) if name.startswith("day="))
+
+    assert days(0) == ["01", "02", "03", "04", "06"]
+    # The vehicle's next event after a change is on the sixth; the other vehicle's day is
+    # the third too, so its totals are added up again.
+    assert days(1) == ["01", "02", "03", "04", "06"]
+    third = [event(5, 3, 7, "VH_00002")]
+    spark.createDataFrame(third, BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    _run_views(spark, root, inbox, {"metric_safety": views.METRIC_SAFETY})
+    assert days(2) == ["03"]
+
+
+def test_a_repeated_batch_changes_nothing(spark, bronze):
+    root = tempfile.mkdtemp(prefix="stream-again-")
+    silver = stream_jobs.silver_table(spark, os.path.join(root, "silver"))
+    refresh = views.keep_views({"metric_safety": views.METRIC_SAFETY}, silver, root)
+    changes = stream_jobs.silver_changes(bronze)
+    results = []
+    for _ in range(2):
+        stream_jobs.write_changes(changes, 0, silver)
+        refresh(0)
+        results.append(spark.read.parquet(os.path.join(root, "metric_safety")).toPandas())
+    assert_same_rows(results[1], results[0])
