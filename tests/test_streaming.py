@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, metrics, scenarios, serving, star
 from fleetlake.operators.clean import silver_events
+from fleetlake.plans import jobs, streams
 from fleetlake.schema import BRONZE_SCHEMA
 from fleetlake.streaming import jobs as stream_jobs
 from fleetlake.streaming import views
@@ -164,3 +165,25 @@ def test_a_repeated_batch_changes_nothing(spark, bronze):
         refresh(0)
         results.append(spark.read.parquet(os.path.join(root, "metric_safety")).toPandas())
     assert_same_rows(results[1], results[0])
+
+
+@pytest.fixture(scope="module")
+def folder_table(spark):
+    """Invented events as a table that is a folder of two files, one of them for each day."""
+    root = tempfile.mkdtemp(prefix="folder-table-")
+    start = dt.datetime(2025, 3, 1, 7, tzinfo=dt.timezone.utc)
+    rows = [
+        (k, f"VEH{k % 3}", start + dt.timedelta(hours=9 * (k // 3)), 40.0 + k, 0.5, 37.5, -122.25, True, k % 4 == 0, False, "rain")
+        for k in range(12)
+    ]
+    events = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields[:11]))
+    with_date = events.withColumn("date", F.to_date("ts")).select(*BRONZE_SCHEMA.names)
+    for half in (0, 1):
+        with_date.where(F.col("event_id") % 2 == half).coalesce(1).write.mode("append").parquet(f"{root}/telemetry_bronze.parquet")
+    return root
+
+
+def test_landing_streams_a_folder_table(spark, folder_table):
+    landed = streams.stream_land_bronze_job(spark, folder_table)
+    assert_same_rows(landed.toPandas(), jobs.land_bronze_job(spark, folder_table).toPandas())
+    assert landed.count() == 12
