@@ -187,3 +187,15 @@ def test_landing_streams_a_folder_table(spark, folder_table):
     landed = streams.stream_land_bronze_job(spark, folder_table)
     assert_same_rows(landed.toPandas(), jobs.land_bronze_job(spark, folder_table).toPandas())
     assert landed.count() == 12
+
+
+@pytest.mark.parametrize(
+    "streamed, batch",
+    [
+        (streams.stream_disengagement_clusters_job, jobs.disengagement_clusters_job),
+    ],
+)
+def test_view_streams_a_folder_table(spark, folder_table, streamed, batch):
+    expected = batch(spark, folder_table).toPandas()
+    assert len(expected) > 0
+    assert_same_rows(streamed(spark, folder_table).toPandas(), expected)
