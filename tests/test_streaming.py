@@ -193,6 +193,7 @@ def test_landing_streams_a_folder_table(spark, folder_table):
     "streamed, batch",
     [
         (streams.stream_disengagement_clusters_job, jobs.disengagement_clusters_job),
+        (streams.stream_hourly_trend_job, jobs.hourly_trend_job),
     ],
 )
 def test_view_streams_a_folder_table(spark, folder_table, streamed, batch):
