@@ -195,6 +195,7 @@ def test_landing_streams_a_folder_table(spark, folder_table):
         (streams.stream_disengagement_clusters_job, jobs.disengagement_clusters_job),
         (streams.stream_hourly_trend_job, jobs.hourly_trend_job),
         (streams.stream_metric_safety_job, jobs.metric_safety_job),
+        (streams.stream_run_monitor_job, jobs.daily_run_summaries_job),
     ],
 )
 def test_view_streams_a_folder_table(spark, folder_table, streamed, batch):
