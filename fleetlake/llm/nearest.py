@@ -153,12 +153,21 @@ def _index_shard(k: int):
 
 
 def _search_shards(k: int, beam: int):
+    """Search each shard's graph for the blocks of queries that follow it. Blocks whose
+    vectors are of a length that the shard does not have follow none."""
+
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = None
         for frame in frames:
             for row in frame.itertuples(index=False):
-                vectors = np.frombuffer(row.vectors, np.float32).reshape(-1, row.dims)
-                links = np.frombuffer(row.links, np.int32).reshape(-1, LINKS)
-                bounds, ids = np.frombuffer(row.bounds, np.int32), np.frombuffer(row.ids, np.int64)
+                if row.links is not None:
+                    shard = row.dims, row.shard
+                    vectors = np.frombuffer(row.vectors, np.float32).reshape(-1, row.dims)
+                    links = np.frombuffer(row.links, np.int32).reshape(-1, LINKS)
+                    bounds, ids = np.frombuffer(row.bounds, np.int32), np.frombuffer(row.ids, np.int64)
+                    continue
+                if (row.dims, row.shard) != shard:
+                    continue
                 asked = np.asarray(row.asked, np.int64)
                 queries = np.asarray(row.values, np.float32).reshape(-1, row.dims)
                 nodes, gaps = search_graph(vectors, links, queries, beam)
@@ -203,12 +212,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, beam
     parts = "dims int, shard int, vectors binary, links binary, bounds binary, ids binary"
     graphs = work.store(dealt.groupBy("dims", "shard").applyInPandas(_index_shard(k + 1), parts), "graphs")
     work.drop("rows")
-    # Queries travel in blocks, each to every shard.
+    # Queries travel in blocks, each to every shard, whose graph is sent once.
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     asked = asked.groupBy("dims", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
     asked = asked.select("dims", "block", F.col("queries.vec_id").alias("asked"), F.flatten("queries.vector").alias("values"))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    met = graphs.join(asked, ["dims", "shard"]).repartition(shards * blocks, "dims", "shard", "block").drop("shard", "block")
+    met = graphs.withColumn("block", F.lit(-1).cast("long")).unionByName(asked, allowMissingColumns=True)
+    met = met.repartition(shards, "dims", "shard").sortWithinPartitions("dims", "shard", "block")
     found = met.mapInPandas(_search_shards(k, beam), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     found = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -222,6 +222,20 @@ def test_neighbours_are_found_and_measured(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_each_shard_is_searched_in_one_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 100)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 5)
+    vectors = np.random.default_rng(4).normal(size=(400, 4)).astype(np.float32)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(frame, frame.where("vec_id % 4 = 0"), k=3)
+    found.explain()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == ["4"]
+    gaps = np.sqrt(((vectors[::4, None].astype(float) - vectors[None].astype(float)) ** 2).sum(2))
+    gaps[np.arange(100), np.arange(0, 400, 4)] = np.inf
+    expected = {(4 * query, rank + 1, int(k)) for query, row in enumerate(gaps) for rank, k in enumerate(row.argsort()[:3])}
+    assert len(expected & {(r.query_id, r["rank"], r.vec_id) for r in found.collect()}) >= 0.95 * len(expected)
+
+
 def test_languages_are_told_apart(spark, empty):
     rng = random.Random(5)
     parts = {"aa": ["tion", "the", "ing", "wh", "ou"], "bb": ["sch", "über", "ung", "ein", "tz"], "cc": ["ción", "que", "llo", "ñ", "os"]}
