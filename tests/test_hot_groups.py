@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,3 +32,12 @@ def test_volume_drop_with_small_slices(bronze, slice_rows):
     whole = faults.inject_volume_drop(bronze)
     sliced = faults.inject_volume_drop(bronze, slice_rows=slice_rows)
     assert whole.exceptAll(sliced).isEmpty() and sliced.exceptAll(whole).isEmpty()
+
+
+@pytest.mark.parametrize("numbered", [star.miles_segment, faults.inject_volume_drop])
+def test_events_move_once_and_by_slice(bronze, capsys, numbered):
+    numbered(bronze).explain("formatted")
+    plan = capsys.readouterr().out
+    moves = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?)\)", plan)
+    keys = [by for columns, by in moves if "accel#" in columns]
+    assert len(keys) == 1 and ("_slice#" in keys[0] or "_gp_bucket#" in keys[0])
