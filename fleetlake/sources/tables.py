@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.session import stage_table
+from fleetlake.session import COMPRESSION, stage_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,7 +36,7 @@ def write_table(df: DataFrame, path: str, replaces_input: bool = False) -> int:
     if replaces_input:
         df = stage_table(df, "replace")
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return int(obs.get["rows"])
 
 
