@@ -71,6 +71,19 @@ def test_silver_stream_survives_restart(spark, bronze, arrival_files):
     assert_same_rows(got, expected)
 
 
+def test_silver_stream_keeps_its_state_on_disk(spark, bronze, arrival_files):
+    """One version per event is more than executors can hold in memory."""
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    _stage(arrival_files, 1, inbox)
+    query = stream_jobs.silver_stream(stream_jobs.event_stream(spark, inbox), f"{root}/silver", f"{root}/_checkpoint")
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numRowsTotal"] > 0
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_land_stream_lands_each_row_once(spark, bronze, arrival_files):
     root = tempfile.mkdtemp(prefix="stream-land-")
     inbox = os.path.join(root, "inbox")
