@@ -21,6 +21,8 @@ BAD_BRAKING_WEATHER = ["rain", "snow"]
 # The only condition that is not poor weather for high-speed autopilot.
 CLEAR_WEATHER = "clear"
 HIGH_SPEED_MPH = 65.0
+# Consecutive readings of a vehicle that are searched together for the context of an event.
+CONTEXT_BLOCK = 128
 
 
 def disengagement_clusters(fact: DataFrame, location: DataFrame) -> DataFrame:
@@ -145,23 +147,42 @@ def scenario_daily_counts(fact: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def _with_moment(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Listed events with their ``vehicle_id`` and ``ts``, looked up if the list leaves them out."""
+    if {"vehicle_id", "ts"} <= set(events.columns):
+        return events
+    same = F.col("e.event_id").eqNullSafe(F.col("r.event_id"))
+    found = events.select("rank", "event_id").alias("e").join(readings.alias("r"), same)
+    return found.select("rank", "e.event_id", "vehicle_id", "ts")
+
+
 def scenario_context(silver: DataFrame, event_lists: dict[str, DataFrame], steps: int = 5) -> DataFrame:
     """Readings up to ``steps`` places before and after every event of the named lists.
 
     Events are numbered once within their vehicle, hour by hour, so that a busy
-    vehicle is spread over many tasks. Neighbours are then found by their number.
+    vehicle is spread over many tasks. The listed events are numbered along with them
+    and so find their own place. Neighbours then meet in blocks of consecutive places.
     """
-    order = [F.col("ts").asc(), F.col("event_id").asc_nulls_last()]
-    hour = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR))
     readings = silver.select(*EVENT_COLUMNS).dropna(subset=["vehicle_id", "ts"])
-    readings = stage_table(group_positions(readings, ["vehicle_id"], hour, order, "place"), "places")
+    named = [
+        _with_moment(events, readings).select(F.lit(name).alias("scenario"), "rank", "event_id", "vehicle_id", "ts")
+        for name, events in event_lists.items()
+    ]
+    both = readings.unionByName(reduce(DataFrame.unionByName, named), allowMissingColumns=True)
+    is_reading = F.col("scenario").isNull()
+    order = [F.col("ts").asc(), F.col("event_id").asc_nulls_last(), is_reading.desc()]
+    hour = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR))
+    placed = stage_table(group_positions(both, ["vehicle_id"], hour, order, "place", counted=is_reading), "places")
 
-    lists = [events.select(F.lit(name).alias("scenario"), "rank", "event_id") for name, events in event_lists.items()]
-    flagged = reduce(DataFrame.unionByName, lists).alias("f")
-    own = readings.select("event_id", "vehicle_id", "place").alias("o")
-    wanted = flagged.join(own, F.col("f.event_id").eqNullSafe(F.col("o.event_id"))).select(
-        "scenario", "rank", "f.event_id", "vehicle_id", "place", F.explode(F.sequence(F.lit(-steps), F.lit(steps))).alias("step")
+    block = lambda place: F.floor(place / F.lit(CONTEXT_BLOCK))
+    blocks = F.sequence(block(F.col("place") - steps), block(F.col("place") + steps))
+    flagged = placed.where(~is_reading).select(
+        "scenario", "rank", "event_id", "vehicle_id", F.col("place").alias("own_place"), F.explode(blocks).alias("block")
     )
-    wanted = wanted.withColumn("place", F.col("place") + F.col("step"))
-    found = wanted.join(readings.withColumnRenamed("event_id", "context_event_id"), ["vehicle_id", "place"])
-    return found.select("scenario", "rank", "event_id", "step", "context_event_id", *EVENT_COLUMNS[2:])
+    context = placed.where(is_reading).drop("scenario", "rank").withColumnRenamed("event_id", "context_event_id")
+    # Both sides are dealt out by the size of the stored readings.
+    context = context.withColumn("block", block(F.col("place")))
+    context = context.repartition(4 * placed.rdd.getNumPartitions(), "vehicle_id", "block")
+    step = F.col("place") - F.col("own_place")
+    found = flagged.join(context, ["vehicle_id", "block"]).where(step.between(-steps, steps))
+    return found.select("scenario", "rank", "event_id", step.cast("int").alias("step"), "context_event_id", *EVENT_COLUMNS[2:])

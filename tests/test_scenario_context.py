@@ -29,3 +29,19 @@ def test_neighbours_of_flagged_events(spark):
     found = scenario_context(spark.createDataFrame(rows, EVENT_SCHEMA), tables, steps=2)
     found = found.select("scenario", "rank", "event_id", "step", "context_event_id", "speed_mph").collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_listed_events_find_their_own_place(spark, capsys):
+    """Only neighbours are joined, not the listed events with all readings; a busy vehicle has many blocks."""
+    start = [(i, "VH_00001", DAY + datetime.timedelta(minutes=i), float(i), None, None, None, True, None, False, "rain") for i in range(300)]
+    events = spark.createDataFrame(start, EVENT_SCHEMA)
+    flagged = events.where("event_id IN (0, 127, 128, 299)").selectExpr("event_id + 1 AS rank", "event_id", "vehicle_id", "ts")
+    found = scenario_context(events, {"one": flagged, "two": flagged}, steps=3)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1
+    rows = {(r["scenario"], r["event_id"], r["step"], r["context_event_id"]) for r in found.collect()}
+    places = [(k, s) for k in (0, 127, 128, 299) for s in range(-3, 4) if 0 <= k + s < 300]
+    assert rows == {(name, k, s, k + s) for name in ("one", "two") for k, s in places}
+    assert found.count() == 2 * len(places)
