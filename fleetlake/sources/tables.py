@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.session import COMPRESSION, stage_table
+from fleetlake.session import COMPRESSION, fine_shuffles, stage_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -35,6 +35,11 @@ def write_table(df: DataFrame, path: str, replaces_input: bool = False) -> int:
     """
     if replaces_input:
         df = stage_table(df, "replace")
+    with fine_shuffles(df.sparkSession):
+        return _written_rows(df, path)
+
+
+def _written_rows(df: DataFrame, path: str) -> int:
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return int(obs.get["rows"])
@@ -49,8 +54,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def write_together(tables: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
     """Write tables that do not depend on each other at the same time, so that the
     cluster stays busy; return ``(table_name, row_count)`` in the given order."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        counts = pool.map(lambda item: write_table(item[1], table_path(root, item[0])), tables.items())
+    spark = next(iter(tables.values())).sparkSession
+    # The setting is the session's, so it is changed once for all writers.
+    with fine_shuffles(spark), ThreadPoolExecutor(len(tables)) as pool:
+        counts = pool.map(lambda item: _written_rows(item[1], table_path(root, item[0])), tables.items())
         return list(zip(tables, counts))
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from fleetlake.operators import anomaly
 from fleetlake.schema import BRONZE_SCHEMA, RUN_HISTORY_SCHEMA
+from fleetlake.session import settings, stage_table
 from fleetlake.sources import bronze, report, state
 from fleetlake.sources.tables import read_table, write_table
 
@@ -93,3 +94,16 @@ def test_quality_report_is_one_ordered_document(spark, events, tmp_path):
     assert doc["overall_status"] == "fail"
     assert [c["check"] for c in doc["checks"]] == ["schema", "null"]
     assert doc["summary"]["row_count"] == 4
+
+
+def test_tables_are_written_by_more_tasks_than_the_session_has_partitions(spark, tmp_path):
+    """So a task's share does not grow with the table until it is moved to disk and back."""
+    few = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    with settings(spark, few | {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "true"}):
+        rows = spark.range(10_000).repartition("id")
+        write_table(rows, f"{tmp_path}/written")
+        tables = [stage_table(rows, "staged"), spark.read.parquet(f"{tmp_path}/written")]
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+    for table in tables:
+        assert table.count() == 10_000
+        assert len(table.inputFiles()) > 1
