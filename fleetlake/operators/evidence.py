@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, gates
 from fleetlake.schema import EVENT_COLUMNS, READING_BOUNDS, REQUIRED_FIELDS
+from fleetlake.session import fine_shuffles
 
 BASELINE = ["baseline_mean", "baseline_std", "baseline_q1", "baseline_q3"]
 EVIDENCE_SCHEMA = (
@@ -33,7 +34,8 @@ def silver_evidence(silver: DataFrame) -> DataFrame:
     """Evidence of the schema, NULL, range and uniqueness gates, from one pass over silver."""
     problems = gates.schema_problems(silver.schema)
     types = {name: kind.simpleString() for name, kind in gates.EVENT_FIELDS}
-    counts = gates.violation_counts(silver).first()
+    with fine_shuffles(silver.sparkSession):
+        counts = gates.violation_counts(silver).first()
     rows = _gate(
         1, "schema", {c: int(c in problems) for c in EVENT_COLUMNS}, {c: f"must be {types[c]}" for c in EVENT_COLUMNS},
         f"missing or mistyped columns: {', '.join(problems)}", "{item} is there with its type",
