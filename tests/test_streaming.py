@@ -84,6 +84,18 @@ def test_silver_stream_keeps_its_state_on_disk(spark, bronze, arrival_files):
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
 
 
+def test_silver_stream_holds_an_event_in_little_space(spark, bronze, arrival_files):
+    root = tempfile.mkdtemp(prefix="stream-space-")
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    _stage(arrival_files, 1, inbox)
+    query = stream_jobs.silver_stream(stream_jobs.event_stream(spark, inbox), f"{root}/silver", f"{root}/_checkpoint")
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"][0]
+    per_event = state["customMetrics"]["rocksdbSstFileSize"] / state["numRowsTotal"]
+    assert per_event < 110
+
+
 def test_land_stream_lands_each_row_once(spark, bronze, arrival_files):
     root = tempfile.mkdtemp(prefix="stream-land-")
     inbox = os.path.join(root, "inbox")
