@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import anomaly, gates, metrics, restatement, scenarios, serving, star
-from fleetlake.operators.clean import merge_late_events, silver_events
+from fleetlake.operators.clean import add_buckets, in_vehicle_order, merge_late_events, silver_events
 from fleetlake.operators.evidence import checks_of, integrity_evidence, silver_evidence, tier2_evidence
 from fleetlake.operators.quarantine import clean_rows, offending_fields, with_problems
+from fleetlake.schema import EVENT_COLUMNS
 from fleetlake.session import stage_table
 from fleetlake.sources import report as report_io
 from fleetlake.sources import state
@@ -62,7 +63,7 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 
 def build_silver(bronze: DataFrame, layout: Layout) -> DataFrame:
     """Write ``silver_events`` from landed bronze and return it read back."""
-    write_table(silver_events(bronze), layout.path("silver_events"))
+    write_table(in_vehicle_order(silver_events(bronze)), layout.path("silver_events"))
     return read_table(bronze.sparkSession, layout.path("silver_events"))
 
 
@@ -84,7 +85,7 @@ def load_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 def transform_rebuild(bronze: DataFrame, layout: Layout) -> DataFrame:
     """Rebuild silver and gold without gates, then warn on a row-count gap."""
     spark = bronze.sparkSession
-    silver_rows = write_table(silver_events(bronze), layout.path("silver_events"))
+    silver_rows = write_table(in_vehicle_order(silver_events(bronze)), layout.path("silver_events"))
     silver = read_table(spark, layout.path("silver_events"))
     gold = build_gold(silver, layout)
     warn_of_lost_rows(silver, read_table(spark, layout.path("fact_drive_events")))
@@ -222,8 +223,11 @@ def quarantine_publish(bronze: DataFrame, layout: Layout) -> DataFrame:
     ``PublishHalted`` before analytics if the fact has orphans.
     """
     spark = bronze.sparkSession
-    judged = stage_table(with_problems(silver_events(bronze)), "judged")
-    write_together({"quarantined_events": offending_fields(judged), "silver_events": clean_rows(judged)}, layout.root)
+    # Hours and grid cells follow from the readings, so they are stored with clean rows only.
+    events = in_vehicle_order(silver_events(bronze).select(*EVENT_COLUMNS))
+    judged = stage_table(with_problems(events), "judged")
+    clean = add_buckets(clean_rows(judged))
+    write_together({"quarantined_events": offending_fields(judged), "silver_events": clean}, layout.root)
     silver = read_table(spark, layout.path("silver_events"))
     build_gold(silver, layout)
     gold = load_gold(spark, layout)

@@ -154,3 +154,22 @@ def test_the_schema_finding_names_the_columns(spark):
     rows = {r.item: r for r in silver_evidence(silver).where("check = 'schema'").collect()}
     assert {item for item, r in rows.items() if r.observed} == {"accel", "weather"}
     assert rows["weather"].detail == "missing or mistyped columns: accel, weather" and rows["ts"].status == "fail"
+
+
+def test_stored_silver_lies_in_vehicle_order(spark, layout):
+    """Alike readings side by side take less space."""
+    landing = spark.createDataFrame([event(i) for i in range(1, 200)], BRONZE_SCHEMA)
+    stored = flows.build_silver(landing, layout)
+    placed = stored.select(F.input_file_name().alias("file"), "vehicle_id", "ts").collect()
+    for file in {row["file"] for row in placed}:
+        rows = [(row["vehicle_id"], row["ts"]) for row in placed if row["file"] == file]
+        assert rows == sorted(rows)
+
+
+def test_judged_events_are_stored_without_derived_columns(spark, layout, monkeypatch):
+    staged = []
+    stage = flows.stage_table
+    monkeypatch.setattr(flows, "stage_table", lambda df, tag: staged.append(df.columns) or stage(df, tag))
+    flows.quarantine_publish(spark.createDataFrame(CLEAN + DIRTY, BRONZE_SCHEMA), layout)
+    assert staged == [[*EVENT_COLUMNS, "problems"]]
+    assert read_table(spark, layout.path("silver_events")).columns == silver_events(spark.createDataFrame(CLEAN, BRONZE_SCHEMA)).columns
