@@ -179,6 +179,21 @@ def test_only_affected_days_are_computed_anew(spark):
     assert days(2) == ["03"]
 
 
+def test_events_move_once_to_be_measured(spark):
+    """Events made up for the test: two of one day, of which the first was sent again."""
+    silver = stream_jobs.silver_table(spark, os.path.join(tempfile.mkdtemp(prefix="stream-measured-"), "silver"))
+    day = dt.date(2026, 3, 2)
+    at = lambda hour, date=day: dt.datetime(date.year, date.month, date.day, hour, tzinfo=dt.timezone.utc)
+    event = lambda event_id, hour, speed: (event_id, "VH_00001", at(hour), speed, 0.0, 37.75, -122.4, True, False, False, "clear")
+    for batch_id, batch in enumerate([[event(1, 8, 10.0), event(2, 9, 20.0)], [event(1, 7, 30.0)]]):
+        silver.put(batch_id, spark.createDataFrame(batch, silver.columns).withColumn("day", F.lit(day)))
+    places = [("VH_00001", day, at(5, dt.date(2026, 3, 1))), ("VH_00002", day, None)]
+    affected = spark.createDataFrame(places, "vehicle_id string, day date, from_ts timestamp")
+    sums = views.measured_events(silver, affected, [day]).groupBy("vehicle_id", "day", "event_id").agg(F.sum("miles_segment"))
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {row["event_id"]: row[3] for row in sums.collect()} == {1: 30.0 * 26, 2: 20.0 * 2}
+
+
 def test_a_repeated_batch_changes_nothing(spark, bronze):
     root = tempfile.mkdtemp(prefix="stream-again-")
     silver = stream_jobs.silver_table(spark, os.path.join(root, "silver"))
