@@ -194,6 +194,22 @@ def test_events_move_once_to_be_measured(spark):
     assert {row["event_id"]: row[3] for row in sums.collect()} == {1: 30.0 * 26, 2: 20.0 * 2}
 
 
+def test_events_move_once_to_find_the_last_of_a_day(spark):
+    """Events made up for the test: the second batch moves the only event of a day to the next."""
+    silver = stream_jobs.silver_table(spark, os.path.join(tempfile.mkdtemp(prefix="stream-touched-"), "silver"))
+    days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    at = lambda day, hour: dt.datetime(day.year, day.month, day.day, hour, tzinfo=dt.timezone.utc)
+    event = lambda event_id, vehicle, day: (event_id, vehicle, at(day, 8), 9.0, 0.0, 37.75, -122.4, True, False, False, "clear")
+    rows = lambda *events: spark.createDataFrame(events, silver.columns).withColumn("day", F.to_date("ts"))
+    silver.put(0, rows(event(1, "VH_00001", days[0]), event(2, "VH_00002", days[0])))
+    moved = rows(event(1, "VH_00001", days[1]))
+    silver.put(1, moved, moved.withColumn("day", F.lit(days[0])))
+    touched = views.touched_vehicle_days(silver, 1, days)
+    assert touched._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {(row["vehicle_id"], row["day"]): row["last_ts"] is not None for row in touched.collect()}
+    assert found == {("VH_00001", days[0]): False, ("VH_00001", days[1]): True}
+
+
 def test_a_repeated_batch_changes_nothing(spark, bronze):
     root = tempfile.mkdtemp(prefix="stream-again-")
     silver = stream_jobs.silver_table(spark, os.path.join(root, "silver"))
